@@ -1,0 +1,27 @@
+"""Joins against a derived side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Derived lookup tables up to this many rows are broadcast; larger ones are
+# joined with a shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_join(big: DataFrame, small: DataFrame, on: Sequence[str] | Column | list[Column],
+                 how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it proves small.
+
+    ``small`` is cached and counted first (it is an aggregate, so this costs
+    one pass over the columns it needs).  Up to ``max_rows`` rows it is
+    broadcast; beyond that the join falls back to a shuffle join.
+    """
+    small = small.cache()
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
