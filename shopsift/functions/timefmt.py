@@ -46,7 +46,7 @@ def snapshot_date(name: Column | str) -> Column:
     """Date a ``DD-MM-YYYY.csv`` name stands for; NULL if malformed or impossible."""
     n = _col(name)
     return F.when(n.rlike(SNAPSHOT_NAME_PATTERN),
-                  F.try_to_date(F.substring(n, 1, 10), F.lit("dd-MM-yyyy")))
+                  F.try_to_date(F.substring(n, 1, 10), "dd-MM-yyyy"))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
