@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsift.sources.workspace import materialize
+
 
 def listing_order(score: str = "score") -> list[Column]:
     """Score descending with NULL last, then page number, then card position."""
@@ -37,7 +39,9 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     """Every row numbered from 1 within its group by ``order``, distributed.
 
     A range exchange on (group, order) balances partitions even when one
-    group holds most rows.  Per (partition, group) the first local row id and
+    group holds most rows.  The tagged rows are materialized once (range
+    bounds are sampled, so two evaluations could split differently); per
+    (partition, group) the first local row id and
     row count are aggregated; that table has at most ``num_partitions + number
     of groups`` rows, so it is broadcast back.  Ties in ``order`` get
     consecutive numbers in an unspecified order.
@@ -45,19 +49,20 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+    tagged = materialize(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()))
     stats = (tagged.groupBy("_part", *group_cols)
              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = stats.select("_part", *group_cols, "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    cond = [tagged["_part"] == offsets["_part"]] + [
-        tagged[c].eqNullSafe(offsets[c]) for c in group_cols]
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    offsets = stats.select(
+        F.col("_part").alias("_opart"), *[F.col(c).alias(a) for c, a in renamed.items()], "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    cond = [F.col("_part") == F.col("_opart")] + [
+        F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
     joined = tagged.join(F.broadcast(offsets), cond, "inner")
-    out_cols = [tagged[c] for c in df.columns]
-    pos = (offsets["_before"] + tagged["_row"] - offsets["_first"] + 1)
-    return joined.select(*out_cols, pos.alias(rank_col))
+    pos = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return joined.select(*df.columns, pos.alias(rank_col))

@@ -10,21 +10,39 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, else its warehouse folder.
+
+    Both name storage the whole cluster reads; the warehouse folder is where
+    the catalog already keeps managed tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to storage all executors can reach")
+            "no shared folder: set spark.checkpoint.dir to storage all executors can reach")
     return str(root).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_root(spark)}/shopsift/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored reliably, with its lineage cut.
+
+    Uses ``checkpoint()`` when the context has a checkpoint folder, otherwise
+    writes a Parquet table into a new folder under :func:`shared_root`.  Both
+    survive the loss of executors, unlike a cache or a local checkpoint.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
