@@ -3,8 +3,9 @@
 Every job starts from the rows of each day's snapshot (the latest crawl of
 the day), scores them for the four usage profiles and orders them within
 (snapshot, category) by score descending (NULL last), then page number, then
-card position.  Address and title break the remaining ties, so the order is
-the same however the input is split; exact copies end up next to each other.
+card position.  The remaining published and spec columns break what ties are
+left, so the order is the same however the input is split; exact copies end
+up next to each other.
 
 Bounded outputs (top k, one row per brand) use ``row_number() <= k`` windows,
 which Spark plans as a partial ``WindowGroupLimit`` before the shuffle: a
@@ -32,10 +33,16 @@ GROUP = ("snapshot_file", "category")
 PRICE_BAND_WIDTH = 5_000_000
 
 
+# Columns that settle ties left by score, page number and card position, so
+# that rows differing only in these still get one order on every run.
+TIE_BREAK = ("page_url", "name", "crawl_id", "image", "current_price", "old_price", "brand",
+             "cpu_model", "gpu_class", "ram_gb", "cpu_text", "ram_text", "disk_text", "gpu_text",
+             "screen_text")
+
+
 def rank_order() -> list[Column]:
-    """Score desc (NULL last), page number, card position, then address and title."""
-    return listing_order("score") + [F.col("page_url").asc_nulls_last(),
-                                     F.col("name").asc_nulls_last()]
+    """Score desc (NULL last), page number, card position, then the tie-break columns."""
+    return listing_order("score") + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def scored_snapshots(cards: DataFrame) -> DataFrame:
 def category_full_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot row's position within its snapshot and category."""
     scored = scored_snapshots(listing_cards(spark, tables_dir)).select(
-        *GROUP, "crawl_id", "page_url", "page_no", "card_pos", "name", "score")
+        *GROUP, "page_no", "card_pos", "score", *TIE_BREAK)
     ranked = rank_all(scored, list(GROUP), rank_order(), "position")
     return ranked.select(*GROUP, F.col("position").cast("bigint"), "crawl_id", "page_url",
                          "card_pos", "name", "score")
@@ -99,12 +106,13 @@ def price_band_top(spark: SparkSession, tables_dir: str, k: int = 3,
 
 
 _SCORED = on_snapshot(SCORES_CTE)
-_ORDER = "score DESC NULLS LAST, page_no ASC NULLS LAST, card_pos ASC NULLS LAST, page_url, name"
+RANK_ORDER_SQL = ("score DESC NULLS LAST, page_no ASC NULLS LAST, card_pos ASC NULLS LAST, "
+          + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAK))
 
 CATEGORY_FULL_RANKING_SQL = f"""
 WITH {_SCORED}
 SELECT snapshot_file, category,
-       row_number() OVER (PARTITION BY snapshot_file, category ORDER BY {_ORDER}) AS position,
+       row_number() OVER (PARTITION BY snapshot_file, category ORDER BY {RANK_ORDER_SQL}) AS position,
        crawl_id, page_url, card_pos, name, score
 FROM scored
 """
@@ -112,7 +120,7 @@ FROM scored
 SNAPSHOT_TOP_K_SQL = f"""
 WITH {_SCORED}, r AS (
   SELECT snapshot_file, category,
-         CAST(row_number() OVER (PARTITION BY snapshot_file, category ORDER BY {_ORDER}) AS INTEGER) AS rank,
+         CAST(row_number() OVER (PARTITION BY snapshot_file, category ORDER BY {RANK_ORDER_SQL}) AS INTEGER) AS rank,
          crawl_id, page_url, card_pos, name, current_price, score
   FROM scored
 )
@@ -131,7 +139,7 @@ BRAND_BEST_PER_CATEGORY_SQL = f"""
 WITH {_SCORED}
 SELECT snapshot_file, category, brand, crawl_id, page_url, card_pos, name, current_price, score
 FROM scored WHERE brand IS NOT NULL AND score IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY snapshot_file, category, brand ORDER BY {_ORDER}) = 1
+QUALIFY row_number() OVER (PARTITION BY snapshot_file, category, brand ORDER BY {RANK_ORDER_SQL}) = 1
 """
 
 PRICE_BAND_TOP_SQL = f"""
@@ -140,7 +148,7 @@ WITH {_SCORED}, b AS (
   WHERE current_price IS NOT NULL AND score IS NOT NULL
 ), r AS (
   SELECT snapshot_file, category, band,
-         CAST(row_number() OVER (PARTITION BY snapshot_file, category, band ORDER BY {_ORDER}) AS INTEGER)
+         CAST(row_number() OVER (PARTITION BY snapshot_file, category, band ORDER BY {RANK_ORDER_SQL}) AS INTEGER)
            AS rank,
          crawl_id, page_url, card_pos, name, current_price, score
   FROM b
