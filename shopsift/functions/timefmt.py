@@ -25,11 +25,22 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The instant's UTC wall-clock time as a timestamp without time zone."""
+    d = utc_date(ts)
+    rem = F.unix_micros(_col(ts)) - F.unix_date(d).cast("long") * MICROS_PER_DAY
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rem / MICROS_PER_HOUR).cast("int"),
+        F.floor((rem % MICROS_PER_HOUR) / 60_000_000).cast("int"),
+        ((rem % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"))
+
+
 def local_date(ts: Column | str, zone: str = "UTC") -> Column:
-    """Calendar date of an instant in the IANA ``zone``."""
+    """Calendar date of an instant in the IANA ``zone``, whatever the session zone."""
     if zone == "UTC":
         return utc_date(ts)
-    return F.to_date(F.convert_timezone(F.lit(zone), _col(ts)))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts)))
 
 
 def snapshot_file_of_date(d: Column | str) -> Column:
