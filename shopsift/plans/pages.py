@@ -64,11 +64,18 @@ def page_cards(pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS) -> DataFram
     """Pages with their ``keep`` columns and ``cards``, an array of card structs.
 
     A page without cards has an empty array.  The parse runs in the page's
-    own partition; no rows move between tasks.
+    own input partition, so pages move between tasks only when the input has
+    fewer partitions than there are cores.
     """
     keep = list(keep)
     schema = StructType([*[pages.schema[c] for c in keep], StructField("cards", ArrayType(CARD_TYPE))])
-    return pages.select(*keep, "html").mapInArrow(_parse_batches(keep), schema)
+    src = pages.select(*keep, "html")
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        # Parsing is CPU-bound: a table held in fewer files than cores is
+        # spread first.  Large inputs already have more splits than cores.
+        src = src.repartition(cores)
+    return src.mapInArrow(_parse_batches(keep), schema)
 
 
 def card_rows(pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS) -> DataFrame:
