@@ -10,8 +10,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``; columns and filters are pushed into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """``<tables_dir>/<name>.parquet``; columns and filters are pushed into the scan.
+
+    A table stored in fewer splits than the session has cores is spread
+    round-robin right after the scan, so the per-row feature work that
+    follows uses every core.  Large tables have more splits than cores and
+    are read as they are, without an extra exchange.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
