@@ -68,12 +68,12 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of words before it (n + 1 values).
 
-    A word is a longest run of bytes that are not in :data:`SPACES`; it never crosses texts.
+    A word is a longest run of bytes that are marked in ``inside``, by default those not in :data:`SPACES`; it never crosses texts.
     """
-    inside = ~SPACES[data]
+    inside = ~SPACES[data] if inside is None else inside
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
