@@ -1,9 +1,10 @@
 """Token ids of whole texts, encoding each distinct piece of text once.
 
 A byte-level BPE tokenizer splits text before white space that follows a
-visible character, and never looks across such a split.  Corpora repeat their
-words, so the pieces between splits are looked up by hash and only new ones
-go to the tokenizer.  The ids equal those of encoding each text by itself.
+visible character and before punctuation that follows a letter, and never
+looks across such a split.  Corpora repeat their words, so the pieces between
+splits are looked up by hash and only new ones go to the tokenizer.  The ids
+equal those of encoding each text by itself.
 """
 
 from __future__ import annotations
@@ -17,9 +18,21 @@ from tokenizers import Tokenizer
 
 from shopsift.llm.bytetext import SPACES, ragged, span_hashes
 
-PIECES_AT_ONCE = 1 << 19
+PIECES_AT_ONCE = 1 << 20
 BLOCK_BYTES = 1 << 16
 
+ASCII_LETTER = np.zeros(256, bool)
+ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: visible ones for themselves, others from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
 
 def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file's content; without a path, file ``name`` in folder ``TOKENIZER_DIR``."""
@@ -45,6 +58,8 @@ class TextEncoder:
         self.most_pieces = most_pieces
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         special = {t["content"] for t in spec.get("added_tokens", [])}
+        self.specials = [] if literal_specials else [t.encode() for t in special]
+        self.characters = byte_characters()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token.encode()) if token in special else len(token)
@@ -58,15 +73,16 @@ class TextEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the n + 1 offsets of the texts' ids."""
-        starts, settled = self._pieces(data, offsets)
+        starts, plain, settled = self._pieces(data, offsets)
         ends = np.append(starts[1:], len(data))
         out, counts = [], np.ones(len(offsets) - 1, np.int64)
-        owner = np.searchsorted(offsets, starts, "right") - 1
+        owner = np.searchsorted(starts, offsets)
         for i in range(0, len(starts), PIECES_AT_ONCE):
             j = slice(i, i + PIECES_AT_ONCE)
-            at, length = self._look_up(data, starts[j], ends[j], settled[j])
+            at, length = self._look_up(data, starts[j], ends[j], plain[j], settled[j])
             out.append(self.ids[ragged(at, length)])
-            counts += np.bincount(owner[j], length, len(counts)).astype(np.int64)
+            sums = np.concatenate([[0], np.cumsum(length)])
+            counts += np.diff(sums[np.clip(owner - i, 0, len(length))])
         bounds = np.concatenate([[0], np.cumsum(counts)])
         ids = np.full(bounds[-1], end_id, np.uint32)
         inner = np.ones(len(ids), bool)
@@ -75,21 +91,34 @@ class TextEncoder:
             ids[inner] = np.concatenate(out)
         return ids, bounds
 
-    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of the pieces, and whether a piece may stand between others without changing any ids."""
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the pieces; whether each is one word, maybe after a space; whether it may stand among others and keep its ids."""
+        if not len(data):
+            return np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, bool)
+        # Of the two-byte characters, those from U+00C0 on hold no white space, and up to U+00FF all but two are letters.
+        letter = ASCII_LETTER[data]
+        latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+        letter[latin] = letter[latin + 1] = True
         visible = (data > 0x20) & (data < 0x7F)
-        # Two-byte characters from U+00C0 on hold no white space.
         visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
         space = SPACES[data]
-        opens = np.zeros(len(data) + 1, bool)
-        opens[1:-1] = space[1:] & visible[:-1]
-        first = offsets[:-1][offsets[:-1] < offsets[1:]]
-        opens[first] = True
-        starts = np.flatnonzero(opens[:-1])
+        opens = np.zeros(len(data), bool)
+        opens[1:] = (space[1:] & visible[:-1]) | (PUNCTUATION[data[1:]] & letter[:-1])
+        for special in self.specials:
+            raw = data.tobytes()
+            at = raw.find(special)
+            while at >= 0:
+                opens[at + 1:at + len(special)] = False
+                at = raw.find(special, at + len(special))
+        opens[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(data))
-        return starts, (space[starts] & visible[ends - 1]) if len(starts) else np.zeros(0, bool)
+        letters = np.concatenate([[0], np.cumsum(letter, dtype=np.int32)])
+        others = ends - starts - (letters[ends] - letters[starts])
+        plain = (others == 0) | ((others == 1) & (data[starts] == 0x20) & (ends - starts > 1))
+        return starts, plain, space[starts] & visible[ends - 1]
 
-    def _look_up(self, data, starts, ends, settled) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, data, starts, ends, plain, settled) -> tuple[np.ndarray, np.ndarray]:
         codes, keys = pd.factorize(span_hashes(data, starts, ends))
         known = self._find(keys)
         if (known < 0).any():
@@ -99,7 +128,8 @@ class TextEncoder:
             one = np.empty(len(keys), np.int64)
             one[codes[::-1]] = np.arange(len(codes))[::-1]
             new = np.flatnonzero(known < 0)
-            self._learn(data, keys[new], starts[one[new]], ends[one[new]], settled[one[new]])
+            one = one[new]
+            self._learn(data, keys[new], starts[one], ends[one], plain[one], settled[one])
             known = self._find(keys)
         return self.places[known][codes], self.lengths[known][codes]
 
@@ -109,10 +139,24 @@ class TextEncoder:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, -1)
 
-    def _learn(self, data, keys, starts, ends, settled) -> None:
-        joined, alone = np.flatnonzero(settled), np.flatnonzero(~settled)
+    def _learn(self, data, keys, starts, ends, plain, settled) -> None:
+        words, joined, alone = np.flatnonzero(plain), np.flatnonzero(settled & ~plain), np.flatnonzero(~settled & ~plain)
         found_ids, lengths = [], np.zeros(len(keys), np.int64)
-        order = []
+        order = [words]
+        if len(words):
+            # A single word needs no further splitting, so it goes straight to the tokenizer's model.
+            sizes = (ends - starts)[words]
+            text = data[ragged(starts[words], sizes)].tobytes().decode("latin-1").translate(self.characters)
+            tokenize, ids, upto = self.tokenizer.model.tokenize, [], np.cumsum(sizes).tolist()
+            low = 0
+            counts = []
+            for high in upto:
+                tokens = tokenize(text[low:high])
+                ids += [t.id for t in tokens]
+                counts.append(len(tokens))
+                low = high
+            found_ids.append(np.asarray(ids, np.uint32))
+            lengths[words] = counts
         sizes = (ends - starts)[joined]
         block = np.cumsum(sizes) // BLOCK_BYTES
         cuts = np.flatnonzero(np.diff(block)) + 1
@@ -128,8 +172,7 @@ class TextEncoder:
             found_ids.append(ids)
             lengths[g] = np.diff(last + 1, prepend=0)
             order.append(g)
-        raw = data.tobytes() if len(alone) > 1000 else data
-        texts = [bytes(raw[a:b]).decode() for a, b in zip(starts[alone], ends[alone], strict=True)]
+        texts = [data[a:b].tobytes().decode() for a, b in zip(starts[alone], ends[alone], strict=True)]
         for g, e in zip(alone, self._batch(texts), strict=True):
             found_ids.append(np.asarray(e.ids, np.uint32))
             lengths[g] = len(e.ids)
