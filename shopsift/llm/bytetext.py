@@ -16,6 +16,10 @@ import pyarrow as pa
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
+#: Bytes of letters and digits, and of every character beyond ASCII.
+LETTER = np.zeros(256, bool)
+LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 PIECE = 1 << 17
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -85,6 +89,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def words_inside(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of letters and digits.  Typographic quotes, dashes and other general punctuation count as gaps."""
+    inside = LETTER[data]
+    for lead, size in ((0xC2, 2), (0xE2, 3)):
+        at = np.flatnonzero(data == lead)
+        for k in range(size):
+            inside[np.minimum(at + k, len(data) - 1)] = False
+    return inside
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each span's bytes.  Spans are in order and do not overlap.
 

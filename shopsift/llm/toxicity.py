@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shopsift.llm.bytetext import shingle_hashes, span_hashes, text_bytes, text_slices, word_bounds
+from shopsift.llm.bytetext import shingle_hashes, span_hashes, text_bytes, text_slices, word_bounds, words_inside
 from shopsift.llm.language_id import fold
 from shopsift.llm.tables import corpus_table
 
@@ -32,22 +32,10 @@ EXACT, MISSPELT = 1, 2
 #: Weights of the bias, the used, misspelt and quoted terms and the used terms' density before any label is seen, and how firmly they hold.
 PRIOR, FIRMNESS = np.array([-4.0, 2.0, 1.5, 0.5, 0.5]), np.array([0.01, 0.3, 1.0, 2.0, 0.3])
 
-LETTER = np.zeros(256, bool)
-LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def words_inside(data: np.ndarray) -> np.ndarray:
-    """Marks bytes of letters and digits.  Typographic quotes, dashes and other general punctuation count as gaps."""
-    inside = LETTER[data]
-    for lead, size in ((0xC2, 2), (0xE2, 3)):
-        at = np.flatnonzero(data == lead)
-        for k in range(size):
-            inside[np.minimum(at + k, len(data) - 1)] = False
-    return inside
-
-
 def shares_of_copies(texts: list[str]) -> np.ndarray:
     """One over the number of texts that have the same smallest shingle hash, so that near copies teach as one text."""
     data, offsets = text_bytes(pa.array(texts, pa.string()))
