@@ -128,20 +128,23 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     words gives its whole word sequence as one run; one without words gives none.
     """
     counts = np.diff(first)
-    n = len(words)
-    sums = np.zeros(n, np.uint64)
-    ends = np.repeat(first[1:], counts)
-    place = np.arange(n)
-    scales = powers(STEP, size)
-    for k in range(min(size, n)):
-        reach = n - k
-        sums[:reach] += np.where(place[:reach] + k < ends[:reach], words[k:] * scales[k], np.uint64(0))
-    whole = place + size <= ends
-    short = first[:-1][(counts > 0) & (counts < size)]
-    whole[short] = True
     runs = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
-    length = np.minimum(ends - place, size).astype(np.uint64)
-    return mix(sums[whole] + length[whole] * BASE), np.concatenate([[0], np.cumsum(runs)])
+    bounds = np.concatenate([[0], np.cumsum(runs)])
+    out = np.zeros(bounds[-1], np.uint64)
+    scales = powers(STEP, size)
+    n = len(words) - size + 1
+    if n > 0:
+        sums = words[:n] * scales[0]
+        for k in range(1, size):
+            sums += words[k:k + n] * scales[k]
+        long = counts >= size
+        out[ragged(bounds[:-1][long], runs[long])] = sums[ragged(first[:-1][long], runs[long])] + np.uint64(size * int(BASE) % (1 << 64))
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    for k in range(size - 1):
+        own = short[counts[short] > k]
+        out[bounds[own]] += words[first[own] + k] * scales[k]
+    out[bounds[short]] += counts[short].astype(np.uint64) * BASE
+    return mix(out), bounds
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.llm.bytetext import span_hashes, text_bytes, text_slices, word_bounds, words_inside
-from shopsift.llm.tables import corpus_table
+from shopsift.llm.tables import corpus_table, stored
 
 #: A passage is two neighbouring steps of words.
 STEP = 20
@@ -279,6 +279,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.2, verba
     return found
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` into which no item of ``benchmark`` leaked; a row without an id cannot be named and stays."""
+    leaked = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).where("leaked_id is not null").distinct(), "leaked_ids")
+    return docs.join(leaked, F.col("doc_id").cast("long") == F.col("leaked_id"), "left_anti")
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that leaked into documents."""
     return find_leaks(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))

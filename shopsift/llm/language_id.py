@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopsift.llm.bytetext import text_bytes, text_slices
 from shopsift.llm.tables import corpus_table
@@ -143,12 +142,18 @@ def train(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int
 
 
 def labelled_sample(docs: DataFrame, rows: int, characters: int) -> tuple[list[str], list[str]]:
-    """Up to ``rows`` training texts a language, chosen by a hash of the text, each as its first ``characters``."""
-    chosen = Window.partitionBy("lang").orderBy("at", "excerpt")
-    sample = (docs.where("lang is not null and text is not null")
-              .select("lang", F.substring("text", 1, characters).alias("excerpt"), F.xxhash64("text").alias("at"))
-              .withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= rows).orderBy("at", "lang").collect())
-    return [r.excerpt for r in sample], [r.lang for r in sample]
+    """About ``rows`` training texts a language, chosen by a hash of the text, each as its first ``characters``."""
+    known = docs.where("lang is not null and text is not null")
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return [], []
+    share = F.lit(0.0)
+    for lang, n in counts.items():
+        share = F.when(F.col("lang") == lang, min(1.0, rows / n)).otherwise(share)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    sample = known.where(place < share).select("lang", F.substring("text", 1, characters).alias("excerpt")).orderBy("excerpt", "lang").collect()
+    mixed = np.random.default_rng(3).permutation(len(sample))
+    return [sample[i].excerpt for i in mixed], [sample[i].lang for i in mixed]
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
@@ -158,7 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> D
     threshold).  A null text, one without any letter, or no model at all gives ``und`` with score 0, not accepted.
     """
     kept = docs.select(*keep, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"), "text")
-    schema = kept.drop("has_letter", "text").schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

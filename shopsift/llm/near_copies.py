@@ -69,9 +69,10 @@ class CountTree:
 
 
 def joined(counts: np.ndarray, sizes: np.ndarray, similar=None) -> np.ndarray:
-    """For each vector the first vector of its component, linking those that the tree allows and ``similar(i, j)`` confirms.
+    """For each vector the first vector of its component, linking those that the tree allows and ``similar`` confirms.
 
-    Pairs inside one component need no look, so a group of copies costs about one comparison a text.
+    ``similar(i, several)`` tells which of several vectors are like vector ``i``.  Pairs inside one component need no
+    look, so a group of copies costs about one comparison a text.
     """
     label = np.arange(len(sizes))
     if len(sizes) < 2:
@@ -79,18 +80,47 @@ def joined(counts: np.ndarray, sizes: np.ndarray, similar=None) -> np.ndarray:
     tree = CountTree(counts, sizes)
     for i in range(len(sizes)):
         found = tree.search(counts[i], sizes[i])
-        found = found[label[found] != label[i]]
+        found = found[(found > i) & (label[found] != label[i])]
+        some = 4
         while len(found):
-            j = found[0]
-            if similar is None or similar(i, j):
-                a, b = sorted((label[i], label[j]))
-                label[label == b] = a
-                found = found[label[found] != label[i]]
-            else:
-                found = found[1:]
+            tried, found = found[:some], found[some:]
+            for j in tried if similar is None else tried[similar(i, tried)]:
+                if label[i] != label[j]:
+                    a, b = sorted((label[i], label[j]))
+                    label[label == b] = a
+            found = found[label[found] != label[i]]
+            some = 1024
     return label
 
 
+class Overlaps:
+    """Exact overlaps of shingle sets as counts of common bits; a shingle that one set alone holds needs no bit."""
+
+    def __init__(self, sets: list[np.ndarray], most_bytes: int = 1 << 27):
+        self.sets, self.sizes = sets, np.array([len(s) for s in sets])
+        found, times = np.unique(np.concatenate(sets), return_counts=True)
+        shared = found[times > 1]
+        words = -(-len(shared) // 64)
+        self.bits = None
+        if 0 < words * 8 * len(sets) <= most_bytes:
+            self.bits = np.zeros((len(sets), words), np.uint64)
+            row = np.zeros(words * 64, bool)
+            for k, own in enumerate(sets):
+                at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
+                at = at[shared[at] == own]
+                row[at] = True
+                self.bits[k] = np.packbits(row).view(np.uint64)
+                row[at] = False
+
+    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        if self.bits is not None:
+            both = np.bitwise_count(self.bits[others] & self.bits[i]).sum(1, dtype=np.int64)
+        else:
+            own = self.sets[i]
+            both = np.array([np.isin(self.sets[j], own, assume_unique=True).sum() for j in others])
+        return 100 * both >= PERCENT * (self.sizes[i] + self.sizes[others] - both)
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order; A-Z count as a-z."""
     data, offsets = text_bytes(column)
@@ -229,14 +259,8 @@ def verified_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
             bounds = bounds_of(place)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 own = sets[a:b]
-                size = np.array([len(s) for s in own])
-
-                def similar(i: int, j: int, own=own) -> bool:
-                    x, y = own[i], own[j]
-                    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                    return 100 * (both := int((y[at] == x).sum())) >= PERCENT * (len(x) + len(y) - both)
-
-                label = joined(np.array([group_counts(s) for s in own]), size, similar)
+                exact = Overlaps(own)
+                label = joined(np.array([group_counts(s) for s in own]), exact.sizes, exact.similar)
                 moved = np.flatnonzero(label != np.arange(b - a))
                 found.append((doc[a + moved], doc[a + label[moved]]))
             yield pairs(found)
@@ -250,8 +274,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     A set holds the distinct runs of five words, or the whole sequence of a shorter text; a null text and one without
     words have none and are linked with nothing.  Sets link when their overlap is at least 0.75 of their union.
-    ``component_id`` is the smallest doc_id that links lead to.  Rows that share a doc_id count as one text, the last
-    in alphabetical order; a null doc_id gives null in both id columns and links with nothing.
+    ``component_id`` is the smallest doc_id that links lead to.  Rows that share a doc_id are taken as one document, for
+    which any of their texts may stand; a null doc_id gives null in both id columns and links with nothing.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     described = stored(features(named, frequent_shingles(named)), "shingle_features")
@@ -286,6 +310,18 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                          F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay when each group of near copies keeps the document with its smallest doc_id.
+
+    Of rows that repeat a doc_id one stays.  Rows without an id, and texts without words, are in no group and all stay.
+    """
+    found = similar_texts(docs).where("component_id = doc_id").groupBy("doc_id").agg(F.count("*").alias("times"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id")).join(stored(found, "kept_ids"), "doc_id")
+    once = rows.where("times = 1").select("row")
+    repeated = rows.where("times > 1").groupBy("doc_id").agg(F.first("row").alias("row")).select("row")
+    return once.union(repeated).select("row.*").union(docs.where("doc_id is null"))
+
+
 def document_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to."""
     return similar_texts(corpus_table(spark, tables_dir, "documents"))

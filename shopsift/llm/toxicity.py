@@ -272,7 +272,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel | None, keep: list[str]) -
     A null or empty text has no terms and scores as any text without them; without a model every score is 0.
     """
     kept = docs.select(*keep, "text")
-    schema = kept.drop("text").schema
+    schema = docs.select(*keep).schema
     for name in ("score", "used", "misspelt", "quoted"):
         schema = schema.add(name, "double")
 
@@ -302,4 +302,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more; columns stay as they are."""
-    return score_texts(docs, learned_model(spark, tables_dir), docs.columns).where(F.col("score") < threshold).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"))
+    return score_texts(rows, learned_model(spark, tables_dir), ["row"]).where(F.col("score") < threshold).select("row.*")
