@@ -2,8 +2,9 @@
 
 Shingles hash into groups, and the numbers of a text's shingles in the groups
 are a point.  Two texts share at most the summed minima of their points'
-coordinates, so an R-tree over the points rules out pages of texts at once; the
-pairs that it leaves are settled by intersecting their shingles.
+coordinates, so an R-tree over the points rules out pages of texts at once.
+Points of more groups check the pairs that it leaves, and intersecting their
+shingles settles them.
 
 Only texts that share one of their rarest shingles can be that similar.  That
 deals the texts to trees: first small ones that find families of possible
@@ -12,7 +13,7 @@ links, then one for each family, where links are verified.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class CountTree:
         return self.order[nodes[np.argsort(-bound, kind="stable")]]
 
 
-def joined(counts: np.ndarray, sizes: np.ndarray, similar=None) -> np.ndarray:
+def joined(counts: np.ndarray, sizes: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each vector the first vector of its component, linking those that the tree allows and ``similar`` confirms.
 
     ``similar(i, several)`` tells which of several vectors are like vector ``i``.  Pairs inside one component need no
@@ -84,7 +85,7 @@ def joined(counts: np.ndarray, sizes: np.ndarray, similar=None) -> np.ndarray:
         some = 4
         while len(found):
             tried, found = found[:some], found[some:]
-            for j in tried if similar is None else tried[similar(i, tried)]:
+            for j in tried[similar(i, tried)]:
                 if label[i] != label[j]:
                     a, b = sorted((label[i], label[j]))
                     label[label == b] = a
@@ -134,7 +135,28 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(8)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint16)
+    """Numbers of shingles in at least as many groups as there are shingles, which a byte each can hold."""
+    groups = max(GROUPS, 1 << max(0, len(shingles) - 1).bit_length())
+    return np.bincount((shingles >> np.uint64(8)).astype(np.int64) & groups - 1, minlength=groups).astype(np.uint8)
+
+
+def folded(counts: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """The counts of fewer groups; both numbers are powers of two."""
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(0, dtype=np.uint32)
+
+
+class FineBounds:
+    """Bounds of overlaps from all the groups that two sets' counts have in common, for what the tree's few groups leave."""
+
+    def __init__(self, counts: list[np.ndarray], sizes: np.ndarray):
+        self.counts, self.sizes = counts, sizes
+
+    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        bound = []
+        for j in others:
+            groups = min(len(self.counts[i]), len(self.counts[j]))
+            bound.append(np.minimum(folded(self.counts[i], groups), folded(self.counts[j], groups)).sum(dtype=np.int64))
+        return np.array(bound) >= needed(self.sizes[i], self.sizes[others])
 
 
 def frequent_shingles(texts: DataFrame, most: int = 250_000, in_batch: int = 4) -> np.ndarray:
@@ -231,11 +253,12 @@ def possible_links(described: DataFrame) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches):
             block, doc, size = (table[c].to_numpy() for c in ("block", "doc", "n_shingles"))
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+            counts = [np.frombuffer(c, np.uint8) for c in table["counts"].to_pylist()]
             found = []
             bounds = bounds_of(block)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                label = joined(counts[a:b], size[a:b])
+                fine = FineBounds(counts[a:b], size[a:b])
+                label = joined(np.array([folded(c) for c in fine.counts], np.uint32), fine.sizes, fine.similar)
                 moved = np.flatnonzero(label != np.arange(b - a))
                 found.append((doc[a + moved], doc[a + label[moved]]))
             yield pairs(found)
@@ -260,7 +283,7 @@ def verified_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 own = sets[a:b]
                 exact = Overlaps(own)
-                label = joined(np.array([group_counts(s) for s in own]), exact.sizes, exact.similar)
+                label = joined(np.array([folded(group_counts(s)) for s in own], np.uint32), exact.sizes, exact.similar)
                 moved = np.flatnonzero(label != np.arange(b - a))
                 found.append((doc[a + moved], doc[a + label[moved]]))
             yield pairs(found)
