@@ -23,7 +23,7 @@ from shopsift.llm.tables import corpus_table, stored
 
 #: A passage is two neighbouring steps of words.
 STEP = 20
-#: Words in more than this part of all steps say nothing about a passage.
+#: Words that are more frequent than this part of all steps say nothing about a passage.
 COMMON = 0.02
 LEAK_TYPE = "doc_id long, item_id long, cosine double, overlap double, answer_found boolean"
 
@@ -69,33 +69,9 @@ def step_of(places: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndar
     return steps[text] + (places - first[text]) // STEP
 
 
-def document_frequency(texts: DataFrame, bench: Benchmark) -> tuple[np.ndarray, int]:
-    """For each word of the vocabulary the steps of the whole corpus that hold it, and the number of steps."""
-    size = len(bench.vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = np.zeros(size + 1, np.int64), 0
-        for batch in batches:
-            for _, words, first in words_of(batch.column(0)):
-                steps = steps_of(first)
-                at, term = bench.find(words)
-                pair = np.unique(step_of(at, first, steps) * size + term)
-                found[:size] += np.bincount(pair % size, minlength=size)
-                total += int(steps[-1])
-        found[size] = total
-        full = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(found[full])], names=["term", "n"])
-
-    rows = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
-    out = np.zeros(size + 1, np.int64)
-    for term, n in rows:
-        out[term] = n
-    return out[:size], int(out[size])
-
-
 @dataclass
 class LatentSpace:
-    """``axes`` (terms by dimensions) map TF-IDF vectors to the latent space."""
+    """``axes`` (terms by dimensions) map TF-IDF vectors, with these weights of terms, to the latent space."""
 
     weight: np.ndarray
     rare: float
@@ -103,63 +79,83 @@ class LatentSpace:
 
 
 def passage_sums(term: np.ndarray, step: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` steps the sum of its terms' rows in ``values``; terms are in order of their steps."""
+    """For each of ``count`` steps the sum of its terms' rows in ``values``; terms are in order of their steps.
+
+    A step has few words, so the first terms of all steps are added at once, then the second ones, and so on.
+    """
     out = np.zeros((count, values.shape[1]), np.float32)
-    if len(term):
-        opens = np.concatenate([[0], np.flatnonzero(np.diff(step)) + 1])
-        out[step[opens]] = np.add.reduceat(values[term], opens, axis=0)
+    number = np.bincount(step, minlength=count)
+    start = np.cumsum(number) - number
+    for k in range(int(number.max(initial=0))):
+        own = np.flatnonzero(number > k)
+        out[own] += values[term[start[own] + k]]
     return out
 
 
-def latent_space(texts: DataFrame, bench: Benchmark, seed: int = 11, most: int = 256) -> LatentSpace:
-    """A randomised range finder over the passages of the corpus and the benchmark.
+def corpus_themes(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """One pass over the corpus: each term's occurrences, the number of steps, and the Gram matrix times random directions.
 
-    One pass multiplies the passages' Gram matrix with random directions.  The items weigh as much as the corpus, so
-    that the space holds what tells them apart and not only the corpus's commonest themes.
+    The Gram matrix counts how often terms share a step.  Words of many items get no direction, as they are common everywhere.
     """
-    frequency, total = document_frequency(texts, bench)
-    rare = math.log(total + 2)
-    weight = np.where(frequency > max(COMMON * total, 5), 0, rare - np.log(frequency + 1)).astype(np.float32)
-    size, rank = len(weight), min(len(weight), most, len(bench.items) + 8)
-    start = np.random.default_rng(seed).normal(size=(size, rank)).astype(np.float32) * weight[:, None]
+    size = len(bench.vocabulary)
+    spread = np.bincount(np.concatenate([np.unique(np.searchsorted(bench.vocabulary, i)) for i in bench.items]), minlength=size)
+    start = np.random.default_rng(seed).normal(size=(size, dimensions)).astype(np.float32)
+    start[spread > max(2, 0.03 * len(bench.items))] = 0
+    telling = start.any(1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, rank), np.float32)
+        sums, found, total = np.zeros((size, dimensions), np.float32), np.zeros(size, np.int64), 0
         for batch in batches:
             for _, words, first in words_of(batch.column(0)):
                 steps = steps_of(first)
+                total += int(steps[-1])
                 at, term = bench.find(words)
-                keep = weight[term] > 0
+                found += np.bincount(term, minlength=size)
+                keep = telling[term]
                 at, term = at[keep], term[keep]
-                step = step_of(at, first, steps)
-                full, near = np.unique(step, return_inverse=True)
-                for low in range(0, len(full), 1 << 14):
-                    own = (near >= low) & (near < low + (1 << 14))
-                    t, n = term[own], near[own] - low
-                    made = passage_sums(t, n, start, min(len(full) - low, 1 << 14))
-                    order = np.argsort(t, kind="stable")
-                    opens = np.concatenate([[0], np.flatnonzero(np.diff(t[order])) + 1])
-                    sums[t[order][opens]] += np.add.reduceat(made[n[order]], opens, axis=0)
-        full = np.flatnonzero(sums.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array([r.tobytes() for r in sums[full]], pa.binary())], names=["term", "sums"])
+                if len(term):
+                    step = step_of(at, first, steps)
+                    made = passage_sums(term, step, start, int(steps[-1]))
+                    order = np.argsort(term, kind="stable")
+                    opens = np.concatenate([[0], np.flatnonzero(np.diff(term[order])) + 1])
+                    sums[term[order][opens]] += np.add.reduceat(made[step[order]], opens, axis=0)
+        full = np.append(np.flatnonzero(found), size)
+        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.append(found, total)[full]), pa.array([r.tobytes() for r in np.vstack([sums, start[:1]])[full]], pa.binary())],
+                                         names=["term", "n", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[int, int] = {}
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for term, row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for term, n, row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                numbers[term] = numbers.get(term, 0) + n
                 sums[term] = sums.get(term, 0) + np.frombuffer(row, np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([r.tobytes() for r in sums.values()], pa.binary())], names=["term", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.int64()), pa.array(list(numbers.values()), pa.int64()),
+                                          pa.array([r.tobytes() for r in sums.values()], pa.binary())], names=["term", "n", "sums"])
 
-    parts = texts.select("text").mapInArrow(multiply, "term long, sums binary").repartition("term").mapInArrow(add, "term long, sums binary")
-    gram = np.zeros((size, rank), np.float32)
-    for term, row in parts.collect():
-        gram[term] = np.frombuffer(row, np.float32)
+    kind = "term long, n long, sums binary"
+    found, gram, total = np.zeros(size, np.int64), np.zeros((size, dimensions), np.float32), 0
+    for term, n, row in texts.select("text").mapInArrow(multiply, kind).repartition("term").mapInArrow(add, kind).collect():
+        if term == size:
+            total = n
+        else:
+            found[term], gram[term] = n, np.frombuffer(row, np.float32)
+    return found, total, gram
+
+
+def latent_space(texts: DataFrame, bench: Benchmark, themes: int = 32, seed: int = 11) -> LatentSpace:
+    """A randomised singular value decomposition of the passages of the corpus together with the items.
+
+    The items weigh more than the corpus, so that the space holds what tells them apart and not only common themes.
+    """
+    frequency, total, gram = corpus_themes(texts, bench, themes, seed)
+    rare = math.log(total + 2)
+    weight = np.where(frequency > max(COMMON * total, 5), 0, rare - np.log(frequency + 1)).clip(0).astype(np.float32)
     gram *= weight[:, None]
-    own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, i), minlength=size) * weight for i in bench.items])
-    items = own.T @ (own @ (start / np.maximum(weight, 1e-9)[:, None]))
-    both = gram / max(np.linalg.norm(gram), 1e-9) * 0.1 + items / max(np.linalg.norm(items), 1e-9)
-    axes, _, _ = np.linalg.svd(both, full_matrices=False)
-    return LatentSpace(weight, rare, (axes * (weight > 0)[:, None]).astype(np.float32))
+    own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, i), minlength=len(weight)) * weight for i in bench.items], 1)
+    both = np.hstack([0.1 * gram / np.maximum(np.linalg.norm(gram, axis=0), 1e-9), own / np.maximum(np.linalg.norm(own, axis=0), 1e-9)])
+    axes, sizes, _ = np.linalg.svd(both, full_matrices=False)
+    return LatentSpace(weight, rare, axes[:, sizes > 1e-3 * sizes[0]].astype(np.float32))
 
 
 def common_words(item: np.ndarray, region: np.ndarray) -> int:
@@ -193,6 +189,7 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
             queries.append(tfidf @ space.axes / max(np.linalg.norm(tfidf), 1e-9))
             owners.append(k)
     queries, owners = np.array(queries, np.float32).T, np.array(owners)
+    sets = [set(i.tolist()) for i in bench.items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,9 +224,14 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
                 best: dict[tuple[int, int], tuple] = {}
                 for p, q in zip(*np.nonzero(like >= cosine), strict=True):
                     own = int(np.searchsorted(steps, near[p], "right")) - 1
+                    if best.get((text + own, int(owners[q])), (0,))[0] == 1:
+                        continue
                     item, answer = bench.items[owners[q]], bench.answers[owners[q]]
                     start = first[own] + (near[p] - steps[own]) * STEP
                     region = words[max(first[own], start - len(item)):min(first[own + 1], start + 2 * STEP + len(item))]
+                    # The words that both hold, in any order, bound the common subsequence.
+                    if sum(map(sets[owners[q]].__contains__, region.tolist())) < min(verbatim, reworded) * len(item):
+                        continue
                     overlap = common_words(item, region) / len(item)
                     answered = holds(region, answer)
                     if overlap >= verbatim or (overlap >= reworded and answered):
