@@ -4,8 +4,8 @@ Pages are parsed the way a browser repairs them: void elements never hold
 children, an unclosed ``td``/``th``/``tr``/``li``/``p`` is closed by the next
 sibling of its kind, a ``tr`` directly under ``table`` gets an implied
 ``tbody``, stray end tags are ignored and script text is not markup.  Cards
-are then read with descendant class/tag selectors whose ancestors may lie
-anywhere in the document (``querySelectorAll`` semantics).
+are then read with descendant class/tag selectors, all of whose parts match
+inside the card.
 
 This is the per-page helper of the extraction job; Spark hands it pages in
 Arrow batches and does all the grouping and joining.
@@ -28,6 +28,7 @@ CURRENT_PRICE_SELECTOR = ".product-info .product-price .price-bottom .item-price
 SPEC_ROW_SELECTOR = ".product-info .product-promotion table tbody tr"
 
 _TABLE_SECTIONS = ("tbody", "thead", "tfoot")
+_TABLE_PARTS = frozenset({"table", "caption", "tr", "td", "th", *_TABLE_SECTIONS})
 _BLOCK_CLOSES_P = frozenset({
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1",
     "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section",
@@ -123,10 +124,14 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             return
+        # Inside a table cell, only end tags of table parts reach what was opened before the cell.
+        barrier = ("table",) if tag in _TABLE_PARTS else ("td", "th", "caption", "table")
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if self.stack[i].tag in barrier:
+                return
 
     def handle_data(self, data):
         if data:
@@ -156,12 +161,12 @@ def _matches(node: Element, part: tuple[str | None, str | None]) -> bool:
     return (tag is None or node.tag == tag) and (cls is None or cls in node.classes)
 
 
-def _matches_chain(node: Element, parts: list[tuple[str | None, str | None]]) -> bool:
+def _matches_chain(node: Element, parts: list[tuple[str | None, str | None]], scope: Element) -> bool:
     if not _matches(node, parts[-1]):
         return False
     i = len(parts) - 2
     anc = node.parent
-    while i >= 0 and anc is not None:
+    while i >= 0 and anc is not None and anc is not scope:
         if _matches(anc, parts[i]):
             i -= 1
         anc = anc.parent
@@ -169,9 +174,9 @@ def _matches_chain(node: Element, parts: list[tuple[str | None, str | None]]) ->
 
 
 def select(scope: Element, selector: str) -> list[Element]:
-    """Descendants of ``scope`` matching a descendant chain of ``.class``/``tag`` selectors."""
+    """Descendants of ``scope`` matching a chain of ``.class``/``tag`` selectors, each below the one before and below ``scope``."""
     parts = _compile(selector)
-    return [n for n in scope.iter() if _matches_chain(n, parts)]
+    return [n for n in scope.iter() if _matches_chain(n, parts, scope)]
 
 
 def _joined_text(scope: Element, selector: str) -> str:

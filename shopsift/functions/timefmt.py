@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-SNAPSHOT_NAME_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv$"
+SNAPSHOT_NAME_PATTERN = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv\z"
 
 
 def _col(c: Column | str) -> Column:

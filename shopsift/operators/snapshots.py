@@ -12,7 +12,6 @@ from shopsift import rules
 from shopsift.functions import specs as S
 from shopsift.functions.timefmt import snapshot_date
 from shopsift.functions.urls import page_number
-from shopsift.operators.joins import checked_join
 
 SNAPSHOT_COLUMNS = (
     "snapshot_file", "crawl_id", "crawl_ts", "page_url", "page_no", "card_pos", "image",
@@ -37,8 +36,7 @@ def snapshot_rows(cards: DataFrame) -> DataFrame:
     Rows of earlier crawls of the same snapshot file are left out; late rows
     count like any other.
     """
-    kept = checked_join(cards, latest_crawls(cards), ["snapshot_file", "crawl_ts", "crawl_id"],
-                        "left_semi")
+    kept = cards.join(latest_crawls(cards), ["snapshot_file", "crawl_ts", "crawl_id"], "left_semi")
     return kept.withColumn("page_no", page_number("page_url"))
 
 

@@ -4,8 +4,8 @@ For every valid crawl trigger, the pages fetched for that crawl instant are
 narrowed to listing pages 1 to 12, the latest fetch of each page number is
 parsed, and per UTC day the latest crawl that found any card becomes the
 day's snapshot.  Every choice (latest fetch, successful crawl, latest crawl
-of the day) is an aggregate with one row per page or per crawl, joined back
-after a size check, so the HTML itself is read once and never shuffled.
+of the day) is an aggregate with one row per page or per crawl, joined back,
+and the cards parsed from the pages are stored once for all that follows.
 
 Snapshots are stored as one header CSV folder per snapshot file, written
 with dynamic partition overwrite so writing a day again replaces it.  A
@@ -25,12 +25,11 @@ from shopsift.functions import text as T
 from shopsift.functions.timefmt import snapshot_file, utc_date
 from shopsift.functions.urls import listing_page
 from shopsift.operators import snapshots as SN
-from shopsift.operators.joins import checked_join
 from shopsift.plans.messages import decode_triggers, trigger_quarantine
 from shopsift.plans.pages import FIRST_PAGE, LAST_PAGE, card_rows
 from shopsift.plans.snapshots import SPEC_WIDEN_SQL
 from shopsift.sources.tables import crawl_triggers, listing_cards, shop_pages
-from shopsift.sources.workspace import run_folder
+from shopsift.sources.workspace import materialize, run_folder
 
 SNAPSHOT_CARD_COLUMNS = (
     "snapshot_file", "crawl_id", "crawl_ts", "page_no", "card_pos", "image", "name",
@@ -40,6 +39,9 @@ SNAPSHOT_CARD_COLUMNS = (
 # CSV text columns of a stored snapshot, before the spec columns.
 CSV_TEXT_COLUMNS = ("image", "name", "old_price_text", "current_price_text")
 
+# Where a stored card was seen, and every spec of it as a JSON object.
+CSV_CARD_COLUMNS = ("crawl_id", "crawl_ts", "page_no", "card_pos", "specs")
+
 # Options that make a CSV folder round-trip any text: every value quoted,
 # quotes doubled, spaces kept, values spanning lines allowed.
 CSV_WRITE_OPTIONS = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"',
@@ -59,7 +61,7 @@ def latest_listing_fetches(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     """page_id of the latest fetch (fetched_ts, then page_id) per crawl and page number."""
     listed = pages.select("page_id", "crawl_ts", "fetched_ts",
                           listing_page("url", FIRST_PAGE, LAST_PAGE).alias("page_no"))
-    listed = checked_join(listed.where(F.col("page_no").isNotNull()), crawls, ["crawl_ts"], "left_semi")
+    listed = listed.where(F.col("page_no").isNotNull()).join(crawls, ["crawl_ts"], "left_semi")
     return (listed.groupBy("crawl_ts", "page_no")
             .agg(F.max(F.struct("fetched_ts", "page_id")).alias("_l"))
             .select(F.col("_l.page_id").alias("page_id")))
@@ -67,8 +69,7 @@ def latest_listing_fetches(pages: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def crawl_cards(triggers: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards of every triggered crawl, from the latest fetch of each listing page."""
-    chosen = checked_join(pages, latest_listing_fetches(pages, triggered_crawls(triggers)),
-                          ["page_id"], "left_semi")
+    chosen = pages.join(latest_listing_fetches(pages, triggered_crawls(triggers)), ["page_id"], "left_semi")
     cards = card_rows(chosen, ("page_id", "crawl_id", "crawl_ts", "url"))
     return cards.withColumn("page_no", listing_page("url", FIRST_PAGE, LAST_PAGE))
 
@@ -82,42 +83,48 @@ def snapshot_crawls(cards: DataFrame) -> DataFrame:
 
 def snapshot_cards(cards: DataFrame) -> DataFrame:
     """Cards of each day's snapshot crawl, image made absolute, spec map built."""
-    kept = checked_join(cards, snapshot_crawls(cards), ["crawl_ts"], "left_semi")
+    kept = cards.join(snapshot_crawls(cards), ["crawl_ts"], "left_semi")
     return kept.select(
         snapshot_file("crawl_ts").alias("snapshot_file"), "crawl_id", "crawl_ts", "page_no",
         "card_pos", T.image_url("image").alias("image"), "name", "old_price_text",
         "current_price_text", "spec_rows")
 
 
-def crawl_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per card of each day's snapshot built from triggered crawls."""
-    cards = snapshot_cards(crawl_cards(crawl_triggers(spark, tables_dir), shop_pages(spark, tables_dir)))
-    return cards.select(*SNAPSHOT_CARD_COLUMNS, S.spec_map("spec_rows").alias("specs"))
+def crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the crawl job over all triggers and pages and returns the rows of the snapshots that it stored.
+
+    Snapshots, notices and reports go to ``root``, by default a new folder under the shared folder.
+    """
+    run = run_crawl_snapshots(crawl_triggers(spark, tables_dir), shop_pages(spark, tables_dir), root or run_folder(spark, "crawl-snapshots"))
+    return run.rows.select(*SNAPSHOT_CARD_COLUMNS, S.spec_map("spec_rows").alias("specs"))
 
 
-def failed_crawls(triggers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Triggered crawls whose pages exist but whose listing pages held no card."""
-    crawls = triggered_crawls(triggers)
-    fetched = checked_join(pages.select("crawl_ts").distinct(), crawls, ["crawl_ts"], "left_semi")
-    found = crawl_cards(triggers, pages).select("crawl_ts").distinct()
-    return fetched.join(found, "crawl_ts", "left_anti")
+def failed_crawls(triggers: DataFrame, pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Triggered crawls whose pages exist but gave none of ``cards``, the cards of all triggered crawls."""
+    fetched = pages.select("crawl_ts").distinct().join(triggered_crawls(triggers), ["crawl_ts"], "left_semi")
+    return fetched.join(cards.select("crawl_ts").distinct(), "crawl_ts", "left_anti")
 
 
 def triggers_without_pages(triggers: DataFrame, pages: DataFrame) -> DataFrame:
     """Valid triggers whose crawl instant has no fetched page."""
     valid = decode_triggers(triggers).select("message_id", "crawl_ts")
-    return checked_join(valid, pages.select("crawl_ts").distinct(), ["crawl_ts"], "left_anti")
+    return valid.join(pages.select("crawl_ts").distinct(), ["crawl_ts"], "left_anti")
 
 
 # ---------------------------------------------------------------- CSV folders
 
 
 def csv_frame(rows: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """snapshot_file, the text columns and one column per spec key, headed by the key itself."""
+    """snapshot_file, the text columns, one column per common spec key, headed by the key itself, and the rest of the card.
+
+    Spec keys are free text and may differ in case alone, so all of them, common ones too, stand in one JSON column.
+    """
     keys = tuple(k for k, _ in rules.DEFAULT_SPEC_COLUMNS) if keys is None else keys
     with_map = rows.withColumn("_specs", S.spec_map("spec_rows"))
+    seen = {"specs": F.to_json("_specs", {"ignoreNullFields": "false"}), "crawl_ts": F.date_format("crawl_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")}
     return with_map.select("snapshot_file", *CSV_TEXT_COLUMNS,
-                           *[S.spec_value("_specs", k).alias(k) for k in keys])
+                           *[S.spec_value("_specs", k).alias(k) for k in keys],
+                           *[seen.get(c, F.col(c)).alias(c) for c in CSV_CARD_COLUMNS if c in rows.columns or c == "specs"])
 
 
 def write_snapshot_csv(frame: DataFrame, root: str) -> None:
@@ -153,7 +160,7 @@ def read_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
               .csv(paths).withColumn("snapshot_file", F.regexp_extract(
                   F.input_file_name(), "snapshot_file=([^/]+)/", 1)))
         parts.append(df.select([F.col(f"`{c}`").alias(SN.column_for_key(c))
-                                if c not in CSV_TEXT_COLUMNS and c != "snapshot_file" else F.col(c)
+                                if c not in (*CSV_TEXT_COLUMNS, *CSV_CARD_COLUMNS, "snapshot_file") else F.col(c)
                                 for c in df.columns]))
     if not parts:
         raise FileNotFoundError(f"no snapshot folders under {root}")
@@ -179,30 +186,35 @@ def snapshot_csv_roundtrip(spark: SparkSession, tables_dir: str, root: str | Non
 
 @dataclass(frozen=True)
 class CrawlRun:
-    """Where a crawl run wrote its snapshots and notices, and what it reported."""
+    """The folders a crawl run wrote under its root, and the rows of its snapshots."""
 
     snapshots: str
     notices: str
-    failed: DataFrame
-    no_pages: DataFrame
-    quarantined: DataFrame
+    failed: str
+    no_pages: str
+    quarantined: str
+    rows: DataFrame
 
 
 def run_crawl_snapshots(triggers: DataFrame, pages: DataFrame, root: str) -> CrawlRun:
-    """Write each day's snapshot as a CSV folder, then record one notice per written file."""
-    spark = triggers.sparkSession
-    cards = snapshot_cards(crawl_cards(triggers, pages))
-    snapshots_root = f"{root.rstrip('/')}/snapshots"
-    write_snapshot_csv(csv_frame(cards), snapshots_root)
+    """Write each day's snapshot as a CSV folder, then one notice per written file, then the reports.
+
+    Pages are parsed once; a rerun replaces the days, notices and reports it writes.  The reports are the crawls that
+    found no card (``failed``), valid triggers without pages (``no_pages``) and invalid triggers (``quarantined``).
+    """
+    root = root.rstrip("/")
+    cards = materialize(crawl_cards(triggers, pages))
+    rows = snapshot_cards(cards)
+    run = CrawlRun(*(f"{root}/{name}" for name in ("snapshots", "notices", "failed", "no_pages", "quarantined")), rows)
+    write_snapshot_csv(csv_frame(rows), run.snapshots)
     # Written only after the CSV write above has committed.
-    written = cards.select("snapshot_file").distinct()
-    notices = written.select(
-        "snapshot_file", F.current_timestamp().alias("written_ts"),
-        F.to_json(F.struct(F.col("snapshot_file").alias("fileName"))).alias("body"))
-    notices_root = f"{root.rstrip('/')}/notices"
-    notices.write.mode("append").parquet(notices_root)
-    return CrawlRun(snapshots_root, notices_root, failed_crawls(triggers, pages),
-                    triggers_without_pages(triggers, pages), trigger_quarantine(triggers))
+    notices = rows.select("snapshot_file").distinct().select(
+        F.current_timestamp().alias("written_ts"), F.to_json(F.struct(F.col("snapshot_file").alias("fileName"))).alias("body"), "snapshot_file")
+    (notices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_file").parquet(run.notices))
+    for report, path in ((failed_crawls(triggers, pages, cards), run.failed), (triggers_without_pages(triggers, pages), run.no_pages),
+                         (trigger_quarantine(triggers), run.quarantined)):
+        report.write.mode("overwrite").parquet(path)
+    return run
 
 
 SNAPSHOT_CSV_ROUNDTRIP_SQL = f"""

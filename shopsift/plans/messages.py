@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 
 from shopsift import rules
 from shopsift.functions.timefmt import SNAPSHOT_NAME_PATTERN, snapshot_date, snapshot_file, utc_date
-from shopsift.operators.joins import checked_join
 from shopsift.sources.tables import category_requests, crawl_triggers, listing_cards, snapshot_notices
 
 # An ISO-8601 instant with a zone: date, 'T', time, optional fraction, Z or offset.
-ISO_INSTANT_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                       r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+ISO_INSTANT_PATTERN = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+                       r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z")
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _field(body: Column, name: str) -> tuple[Column, Column, Column]:
-    """(body is a JSON object, it has key ``name``, the key's value as text)."""
+    """(body is a JSON object, it has key ``name``, the key's value as text).
+
+    The JSON functions stop reading after the first value.  As the only element of an array, a body with more after its
+    object is no JSON.
+    """
     keys = F.json_object_keys(body)
-    return keys.isNotNull(), F.array_contains(keys, F.lit(name)), F.get_json_object(body, f"$.{name}")
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    whole = alone & body.rlike(r"\}\s*\z")
+    return keys.isNotNull() & whole, F.array_contains(keys, F.lit(name)), F.get_json_object(body, f"$.{name}")
 
 
 def _reason(is_object: Column, has_key: Column, value_ok: Column, key: str) -> Column:
@@ -56,11 +61,11 @@ def decode_notices(notices: DataFrame, cards: DataFrame) -> DataFrame:
     """Valid notices with the file and date they announce, has_rows and is_redelivery.
 
     Whether a file has rows is read from the distinct snapshot files of the
-    card rows, one row per day, checked for size before it is broadcast.
+    card rows, one row per day.
     """
     valid = _decoded_notices(notices).where(F.col("reason").isNull())
     files = cards.select("snapshot_file").distinct().withColumn("has_rows", F.lit(True))
-    flagged = checked_join(valid, files, ["snapshot_file"], "left")
+    flagged = valid.join(files, ["snapshot_file"], "left")
     return flagged.select(
         "message_id", "received_ts", "snapshot_file", "snapshot_date",
         F.coalesce("has_rows", F.lit(False)).alias("has_rows"),

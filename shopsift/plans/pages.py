@@ -20,9 +20,8 @@ from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
 from shopsift.functions import html as H
 from shopsift.functions import specs as S
 from shopsift.functions.urls import listing_page
-from shopsift.operators.joins import checked_join
 from shopsift.plans.messages import decode_triggers
-from shopsift.sources.tables import crawl_triggers, shop_pages
+from shopsift.sources.tables import FEW_SPLITS, crawl_triggers, shop_pages
 
 CARD_TYPE = StructType([
     StructField("card_pos", IntegerType()),
@@ -71,9 +70,8 @@ def page_cards(pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS) -> DataFram
     schema = StructType([*[pages.schema[c] for c in keep], StructField("cards", ArrayType(CARD_TYPE))])
     src = pages.select(*keep, "html")
     cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        # Parsing is CPU-bound: a table held in fewer files than cores is
-        # spread first.  Large inputs already have more splits than cores.
+    if src.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
+        # Parsing is CPU-bound: a table of a few splits is spread first.
         src = src.repartition(cores)
     return src.mapInArrow(_parse_batches(keep), schema)
 
@@ -158,7 +156,7 @@ def trigger_crawl_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid trigger with its crawl's page and card counts and a status."""
     triggers = decode_triggers(crawl_triggers(spark, tables_dir)).select("message_id", "crawl_ts")
     counts = crawl_counts(shop_pages(spark, tables_dir))
-    matched = checked_join(triggers, counts, ["crawl_ts"], "left")
+    matched = triggers.join(counts, ["crawl_ts"], "left")
     n_pages = F.coalesce("n_pages", F.lit(0)).cast("bigint")
     n_cards = F.coalesce("n_cards", F.lit(0)).cast("bigint")
     status = (F.when(n_cards > 0, F.lit("ok")).when(n_pages > 0, F.lit("empty"))

@@ -27,7 +27,6 @@ from shopsift import rules
 from shopsift.functions import text as T
 from shopsift.functions.timefmt import utc_date
 from shopsift.operators import snapshots as SN
-from shopsift.operators.joins import checked_join
 from shopsift.operators.ranking import rank_all, top_k
 from shopsift.plans.messages import (SNAPSHOT_NOTICE_DECODE_SQL, decode_notices, notice_quarantine,
                                      valid_category)
@@ -92,8 +91,7 @@ def ranked_rows(cards: DataFrame, snapshots: DataFrame, k: int | None = None,
     and broadcast); card rows of other files are dropped before anything is
     scored.
     """
-    chosen = checked_join(cards, snapshots.select("snapshot_file").distinct(),
-                          ["snapshot_file"], "left_semi")
+    chosen = cards.join(snapshots.select("snapshot_file").distinct(), ["snapshot_file"], "left_semi")
     scored = SN.with_snapshot_date(score_rows(SN.snapshot_rows(chosen)))
     cols = [c for c in PUBLISHED_COLUMNS if c != "rank"] + ["page_no", *TIE_BREAK, *extra]
     scored = scored.select(*dict.fromkeys(cols))
@@ -161,7 +159,7 @@ def publish(notices: DataFrame, cards: DataFrame, root: str) -> Publication:
     replacing the partitions of the dates published now.
     """
     spark = notices.sparkSession
-    announced = announced_snapshots(notices, cards).cache()
+    announced = materialize(announced_snapshots(notices, cards))
     _replace_partitions(ranked_rows(cards, announced), rankings_path(root), PARTITION_COLUMNS)
     dates = announced.select("snapshot_date", "snapshot_file", "first_notice_ts")
     if _path_exists(spark, dates_path(root)):
@@ -175,7 +173,6 @@ def publish(notices: DataFrame, cards: DataFrame, root: str) -> Publication:
         dates = materialize(dates)
     _replace_partitions(dates.select("snapshot_file", "first_notice_ts", "snapshot_date"),
                         dates_path(root), ("snapshot_date",))
-    announced.unpersist()
     return Publication(root, skipped_notices(notices, cards), notice_quarantine(notices))
 
 
@@ -194,9 +191,12 @@ def publish_rankings(spark: SparkSession, tables_dir: str, root: str | None = No
     """Publish every announced snapshot and return the published table.
 
     Without ``root`` the table goes to a new folder under the shared folder.
+    Notices without rows are reported in ``root/skipped``, invalid ones in ``root/quarantine``.
     """
     root = root or run_folder(spark, "publication")
-    publish(snapshot_notices(spark, tables_dir), listing_cards(spark, tables_dir), root)
+    done = publish(snapshot_notices(spark, tables_dir), listing_cards(spark, tables_dir), root)
+    done.skipped.write.mode("overwrite").parquet(f"{root}/skipped")
+    done.quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
     return read_published(spark, root)
 
 
@@ -374,7 +374,7 @@ def visible_snapshot(requests: DataFrame, dates: DataFrame) -> DataFrame:
     The published dates (one row per day) become a step function of time:
     from each first notice on, the visible date is the largest date announced
     so far.  Steps are spread over the UTC days they cover, so requests join
-    them on their day (an equi join, broadcast after a size check) and then
+    them on their day (an equi join) and then
     pick the step containing their instant.  Requests before the first
     notice get no row.
     """
@@ -392,7 +392,7 @@ def visible_snapshot(requests: DataFrame, dates: DataFrame) -> DataFrame:
                          F.greatest(utc_date(F.col("_start")), F.lit(last_day)))
     by_day = steps.select("*", F.explode(F.sequence(utc_date(F.col("_start")), end_day)).alias("_day"))
     keyed = requests.withColumn("_day", utc_date("requested_ts"))
-    joined = checked_join(keyed, by_day, ["_day"], "inner")
+    joined = keyed.join(by_day, ["_day"], "inner")
     inside = (F.col("requested_ts") >= F.col("_start")) & (
         F.col("_end").isNull() | (F.col("requested_ts") < F.col("_end")))
     return joined.where(inside).drop("_day", "_start", "_end")
@@ -403,15 +403,20 @@ def answer_requests(requests: DataFrame, top: DataFrame, dates: DataFrame) -> Da
     valid = requests.where(valid_category()).select("request_id", "requested_ts", "category")
     asof = visible_snapshot(valid, dates)
     picks = top.select("snapshot_date", "category", "rank", "name", "current_price", "score")
-    answered = checked_join(asof, picks, ["snapshot_date", "category"], "inner")
+    answered = asof.join(picks, ["snapshot_date", "category"], "inner")
     return answered.select("request_id", "requested_ts", "category", "snapshot_date", "rank",
                            "name", "current_price", "score")
 
 
-def serve_category_requests(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Each valid category request with ranks 1 to ``k`` of the snapshot visible then."""
+def serve_category_requests(spark: SparkSession, tables_dir: str, k: int = 10, root: str | None = None) -> DataFrame:
+    """Each valid category request with ranks 1 to ``k`` of the snapshot visible then.
+
+    Requests for unknown categories are stored with the reason in ``root/quarantine``.
+    """
+    root = root or run_folder(spark, "request-answers")
+    request_quarantine(category_requests(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/quarantine")
     notices, cards = snapshot_notices(spark, tables_dir), listing_cards(spark, tables_dir)
-    announced = announced_snapshots(notices, cards).cache()
+    announced = materialize(announced_snapshots(notices, cards))
     top = ranked_rows(cards, announced, k)
     return answer_requests(category_requests(spark, tables_dir), top, announced)
 

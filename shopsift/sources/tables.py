@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Tables with fewer splits, which hold a gigabyte or two at most, are spread over the cores.
+FEW_SPLITS = 16
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -12,14 +15,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet``; columns and filters are pushed into the scan.
 
-    A table stored in fewer splits than the session has cores is spread
-    round-robin right after the scan, so the per-row feature work that
-    follows uses every core.  Large tables have more splits than cores and
-    are read as they are, without an extra exchange.
+    A table of a few splits is spread round-robin right after the scan, so
+    the per-row feature work that follows uses more cores.  Larger tables are
+    read as they are, without an extra exchange.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         df = df.repartition(cores)
     return df
 

@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopsift.functions import specs as S
-from shopsift.operators.joins import checked_join
 from shopsift.plans import crawls as C
 from shopsift.plans import publishing as P
 from shopsift.plans.messages import notice_quarantine, valid_category
@@ -29,6 +29,10 @@ from shopsift.plans.snapshots import SNAPSHOT_LISTINGS_SQL
 from shopsift.sources.tables import listing_cards, shop_pages, table_path
 from shopsift.sources.workspace import materialize, run_folder
 
+STATE_TYPE = "crawl_ts timestamp, crawl_id bigint, snapshot_file string"
+ANSWER_TYPE = "request_id bigint, category string, snapshot_date date, rank int, name string, score double"
+SNAPSHOT_TYPE = ("snapshot_file string, crawl_id bigint, crawl_ts timestamp, page_no int, card_pos int, image string, "
+                 "name string, old_price_text string, current_price_text string, specs map<string,string>")
 CURRENT_COLUMNS = ("snapshot_file", "crawl_id", "crawl_ts", "page_url", "card_pos", "name",
                    "current_price_text")
 
@@ -73,11 +77,33 @@ def file_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables_dir)
 
 
+def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, **trigger) -> StreamingQuery:
+    """Start a stream that hands every batch to ``handle``.
+
+    ``trigger`` is that of Spark's stream writer, for instance ``processingTime="1 minute"`` for a stream that keeps
+    running until it is stopped.
+    """
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything the stream has now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start(stream, handle, checkpoint, availableNow=True).awaitTermination()
+
+
+def keep_crawling(spark: SparkSession, tables_dir: str, root: str, every: str = "1 minute") -> StreamingQuery:
+    """Build snapshots from crawl triggers as they arrive, until the returned query is stopped."""
+    pages = shop_pages(spark, tables_dir)
+    return start(file_stream(spark, tables_dir, "crawl_triggers"), lambda df, i: crawl_batch(spark, df, pages, root, i),
+                 f"{root}/checkpoint", processingTime=every)
+
+
+def keep_publishing(spark: SparkSession, tables_dir: str, root: str, every: str = "1 minute") -> StreamingQuery:
+    """Publish the snapshots that notices announce as they arrive, until the returned query is stopped."""
+    cards = listing_cards(spark, tables_dir)
+    return start(file_stream(spark, tables_dir, "snapshot_notices"), lambda df, i: publish_batch(spark, df, cards, root, i),
+                 f"{root}/checkpoint", processingTime=every)
 
 
 # ---------------------------------------------------------------- current listings
@@ -96,8 +122,7 @@ def merge_cards(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
     rows = batch.select(*CURRENT_COLUMNS).withColumn("_batch", F.lit(batch_id))
     incoming = rows.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_in"))
     if _exists(spark, target):
-        current = checked_join(spark.read.parquet(target), incoming.select("snapshot_file"),
-                               ["snapshot_file"], "left_semi")
+        current = spark.read.parquet(target).join(incoming.select("snapshot_file"), ["snapshot_file"], "left_semi")
         current = current.where(F.col("_batch") != batch_id).select(*CURRENT_COLUMNS, "_batch")
         known = current.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_cur"))
         winners = incoming.join(known, "snapshot_file", "left").select(
@@ -106,7 +131,7 @@ def merge_cards(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
     else:
         winners = incoming.select("snapshot_file", F.col("_in").alias("_w"))
         candidates = rows
-    kept = checked_join(candidates, winners, ["snapshot_file"], "inner").where(
+    kept = candidates.join(winners, ["snapshot_file"], "inner").where(
         (F.col("crawl_ts") == F.col("_w.crawl_ts")) & (F.col("crawl_id") == F.col("_w.crawl_id")))
     merged = materialize(kept.select(*[c for c in CURRENT_COLUMNS if c != "snapshot_file"], "_batch",
                                      "snapshot_file"))
@@ -190,9 +215,8 @@ def stream_request_answers(spark: SparkSession, tables_dir: str, root: str | Non
     requests = file_stream(spark, tables_dir, "category_requests", files_per_batch=1)
     run_available(requests, lambda df, i: answer_batch(spark, df, root, i), f"{root}/checkpoint-requests")
     if not _exists(spark, f"{root}/answers"):
-        return spark.createDataFrame([], "request_id bigint, category string, snapshot_date date, "
-                                         "rank int, name string, score double")
-    return spark.read.parquet(f"{root}/answers").select(
+        return spark.createDataFrame([], ANSWER_TYPE)
+    return spark.read.schema(ANSWER_TYPE).parquet(f"{root}/answers").select(
         "request_id", "category", "snapshot_date", "rank", "name", "score")
 
 
@@ -215,15 +239,17 @@ def crawl_batch(spark: SparkSession, triggers: DataFrame, pages: DataFrame, root
     naming the file is stored for the batch.
     """
     triggers = materialize(triggers)
-    cards = C.snapshot_cards(C.crawl_cards(triggers, pages))
+    parsed = materialize(C.crawl_cards(triggers, pages))
+    cards = C.snapshot_cards(parsed)
     chosen = cards.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_c"))
     state = f"{root}/state"
     if _exists(spark, state):
-        stored = spark.read.parquet(state).select("snapshot_file", F.struct("crawl_ts", "crawl_id").alias("_s"))
+        # A batch that found nothing leaves a folder without files, which has no schema of its own.
+        stored = spark.read.schema(STATE_TYPE).parquet(state).select("snapshot_file", F.struct("crawl_ts", "crawl_id").alias("_s"))
         chosen = chosen.join(stored, "snapshot_file", "left").where(
             F.col("_s").isNull() | (F.col("_c") >= F.col("_s"))).drop("_s")
     newer = materialize(chosen)
-    rows = checked_join(cards, newer, ["snapshot_file"], "inner").where(
+    rows = cards.join(newer, ["snapshot_file"], "inner").where(
         (F.col("crawl_ts") == F.col("_c.crawl_ts")) & (F.col("crawl_id") == F.col("_c.crawl_id")))
     out = rows.select(*[c for c in C.SNAPSHOT_CARD_COLUMNS if c != "snapshot_file"],
                       S.spec_map("spec_rows").alias("specs"), "snapshot_file")
@@ -234,7 +260,7 @@ def crawl_batch(spark: SparkSession, triggers: DataFrame, pages: DataFrame, root
     notices = newer.select("snapshot_file", F.to_json(F.struct(F.col("snapshot_file").alias("fileName")))
                            .alias("body"))
     _batch_report(notices, f"{root}/notices", batch_id)
-    _batch_report(C.failed_crawls(triggers, pages), f"{root}/failed", batch_id)
+    _batch_report(C.failed_crawls(triggers, pages, parsed), f"{root}/failed", batch_id)
 
 
 def stream_crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -244,8 +270,8 @@ def stream_crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | Non
     stream = file_stream(spark, tables_dir, "crawl_triggers", files_per_batch=1)
     run_available(stream, lambda df, i: crawl_batch(spark, df, pages, root, i), f"{root}/checkpoint")
     if not _exists(spark, f"{root}/snapshots"):
-        return spark.createDataFrame([], C.crawl_snapshots(spark, tables_dir).schema)
-    return spark.read.parquet(f"{root}/snapshots").select(*C.SNAPSHOT_CARD_COLUMNS, "specs")
+        return spark.createDataFrame([], SNAPSHOT_TYPE)
+    return spark.read.schema(SNAPSHOT_TYPE).parquet(f"{root}/snapshots").select(*C.SNAPSHOT_CARD_COLUMNS, "specs")
 
 
 _CURRENT_SELECT = "SELECT snapshot_file, crawl_id, crawl_ts, page_url, card_pos, name, current_price_text"

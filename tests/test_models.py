@@ -68,10 +68,11 @@ def _union_find(pairs):
 def test_clusters_match_union_find(spark):
     # Made-up card rows: title variants, shared images, placeholders, NULLs.
     rows = [
-        ("[New 100%] Dell Vantix 3", "/img/p/a1.jpg"),
-        ("Dell  VANTIX 3", "https://cdn.example/p/a1.webp"),
-        ("[Like New 99%] dell vantix 3", "/img/p/a2.jpg"),
-        ("HP Orbis 5", "/img/p/a2.jpg"),
+        ("[New 100%] Dell Vantix 3 - i5-1235U | 8GB", "/img/p/a1.jpg"),
+        ("Dell  VANTIX\u00a03 - i5-1235U | 8gb", "https://cdn.example/p/a1.webp"),
+        ("Dell Vantix 3 2024 - i5-1235U | 8GB", "/img/p/a1.jpg"),
+        ("[Like New 99%] Dell vantix 3 2024 - i5-1235U | 8GB", "/img/p/a2.jpg"),
+        ("HP Orbis 5 - i5-1235U | 8GB", "/img/p/a2.jpg"),
         ("HP Orbis 7", "data:image/gif;base64,R0lGOD"),
         ("Asus Pylon", "data:image/gif;base64,R0lGOD"),
         (None, "/img/p/z9.jpg"),
@@ -82,10 +83,11 @@ def test_clusters_match_union_find(spark):
         "snapshot_file string, crawl_id bigint, page_url string, card_pos int, name string, image string")
     got = {r.card_pos: r.cluster for r in identity.identity_clusters(df).collect()}
     keys = df.select("card_pos", identity.title_key("name").alias("t"),
-                     identity.image_key("image").alias("i")).collect()
+                     identity.photo_key("name", "image").alias("i")).collect()
     pairs = [(k.t, k.i) for k in keys if k.t and k.i] + [(k.t or k.i, k.t or k.i) for k in keys if k.t or k.i]
     comp = _union_find(pairs)
     want = {k.card_pos: comp[k.t or k.i] for k in keys}
     assert got == want
     assert got[0] == got[1] == got[2] == got[3]
-    assert got[4] != got[5]
+    # The photo that HP shares with Dell does not join them, nor does a placeholder join anything.
+    assert len({got[3], got[4], got[5], got[6]}) == 4
