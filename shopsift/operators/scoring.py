@@ -75,13 +75,15 @@ def with_profiles(df: DataFrame, profiles: Sequence[rules.Profile] = rules.PROFI
     return df.select("*", F.inline(F.array(*structs)))
 
 
-def profile_score() -> Column:
+def profile_score(without: str | None = None) -> Column:
     """Weighted score of a row holding features, component scores, weights and multiplier.
 
     Terms are added in a fixed order in double arithmetic; any NULL term makes
-    the score NULL.
+    the score NULL.  The weight named ``without`` counts as 0.
     """
-    c = F.col
+    def c(name: str) -> Column:
+        return F.lit(0.0) if name == without else F.col(name)
+
     return c("condition_factor") * (
         c("disk_gb") / rules.DISK_SCALE * c("w_disk")
         + c("ram_gb") / rules.RAM_SCALE * c("w_ram")

@@ -87,8 +87,7 @@ def ranked_rows(cards: DataFrame, snapshots: DataFrame, k: int | None = None,
                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Published rows of the given snapshots: every row ranked, or the top ``k``.
 
-    ``snapshots`` holds snapshot_file values (one row per day, checked for size
-    and broadcast); card rows of other files are dropped before anything is
+    ``snapshots`` holds snapshot_file values (one row per day); card rows of other files are dropped before anything is
     scored.
     """
     chosen = cards.join(snapshots.select("snapshot_file").distinct(), ["snapshot_file"], "left_semi")
@@ -398,14 +397,32 @@ def visible_snapshot(requests: DataFrame, dates: DataFrame) -> DataFrame:
     return joined.where(inside).drop("_day", "_start", "_end")
 
 
-def answer_requests(requests: DataFrame, top: DataFrame, dates: DataFrame) -> DataFrame:
-    """Valid requests joined with the top rows of their category and visible snapshot."""
-    valid = requests.where(valid_category()).select("request_id", "requested_ts", "category")
+def answer_requests(requests: DataFrame, top: DataFrame, dates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid requests, with their columns ``extra``, joined with the top rows of their category and visible snapshot."""
+    valid = requests.where(valid_category()).select("request_id", "requested_ts", "category", *extra)
     asof = visible_snapshot(valid, dates)
     picks = top.select("snapshot_date", "category", "rank", "name", "current_price", "score")
     answered = asof.join(picks, ["snapshot_date", "category"], "inner")
     return answered.select("request_id", "requested_ts", "category", "snapshot_date", "rank",
-                           "name", "current_price", "score")
+                           "name", "current_price", "score", *extra)
+
+
+def title_exposure_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How many requests and sessions were shown each title, per UTC day and category.
+
+    Counts the answers with ranks 1 to ``k`` that requests get; a request counts once for a title that takes several
+    ranks.  ``share`` is that of the day's answered requests of the category.
+    """
+    cards = listing_cards(spark, tables_dir)
+    announced = materialize(announced_snapshots(snapshot_notices(spark, tables_dir), cards))
+    answers = answer_requests(category_requests(spark, tables_dir), ranked_rows(cards, announced, k), announced, ("session_id",))
+    group = ["request_date", "category"]
+    shown = answers.select(utc_date("requested_ts").alias("request_date"), "category", "name", "request_id", "session_id", "rank")
+    answered = shown.groupBy(*group).agg(F.count_distinct("request_id").alias("n_answered"))
+    titles = shown.where("name is not null").groupBy(*group, "name").agg(
+        F.count_distinct("request_id").alias("n_requests"), F.count_distinct("session_id").alias("n_sessions"), F.min("rank").alias("best_rank"))
+    return titles.join(answered, group).select(
+        *group, "name", "n_requests", "n_sessions", "best_rank", (F.col("n_requests") / F.col("n_answered")).alias("share"))
 
 
 def serve_category_requests(spark: SparkSession, tables_dir: str, k: int = 10, root: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from shopsift.operators import scoring as SC
 from shopsift.operators import snapshots as SN
 from shopsift.operators.ranking import listing_order, rank_all, top_k
 from shopsift.plans.reference_sql import SCORES_CTE, on_snapshot
+from shopsift.rules import WEIGHT_NAMES
 from shopsift.sources.tables import listing_cards
 
 GROUP = ("snapshot_file", "category")
@@ -72,6 +73,28 @@ def snapshot_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
                        "name", "current_price", "score")
 
 
+def score_term_influence(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How much of each snapshot's and category's top ``k`` stays when one score term has no weight.
+
+    A row is on top if fewer than ``k`` rows of its snapshot and category score higher, so ties all count.  That is the
+    case from the ``k``-th highest score on, and those few cut-offs are all that the rows are compared with.
+    """
+    scored = SC.with_scores(FE.card_features(SN.snapshot_rows(listing_cards(spark, tables_dir))), keep_weights=True)
+    terms = [w.removeprefix("w_") for w in WEIGHT_NAMES]
+    names = ["full", *terms]
+    rows = scored.select(*GROUP, F.col("score").alias("full"), *[SC.profile_score(f"w_{t}").alias(t) for t in terms])
+    each = rows.select(*GROUP, F.inline(F.array(*[F.struct(F.lit(n).alias("term"), F.col(n).alias("score")) for n in names]))).where("score is not null")
+    best = top_k(each, [*GROUP, "term"], [F.col("score").desc()], k)
+    lowest = F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(float("-inf")))
+    cuts = best.groupBy(*GROUP, "term").agg(lowest.alias("cut")).groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("term", "cut"))).alias("cuts"))
+    compared = rows.join(cuts, list(GROUP), "left")
+    on_top = {n: F.coalesce(F.col(n) >= F.col("cuts")[n], F.lit(False)) for n in names}
+    counts = compared.groupBy(*GROUP).agg(F.count_if(on_top["full"]).alias("n_top"), *[F.count_if(on_top["full"] & on_top[t]).alias(t) for t in terms])
+    kept = F.inline(F.array(*[F.struct(F.lit(t).alias("term"), F.col(t).alias("n_kept")) for t in terms]))
+    return counts.select(*GROUP, "n_top", kept).select(
+        *GROUP, "term", "n_top", "n_kept", F.try_divide("n_kept", "n_top").alias("kept_share"))
+
+
 def profile_score_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, NULL scores, score range and mean, distinct titles per snapshot and category."""
     scored = scored_snapshots(listing_cards(spark, tables_dir)).select(*GROUP, "name", "score")
