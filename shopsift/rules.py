@@ -27,12 +27,6 @@ DEFAULT_SPEC_COLUMNS: tuple[tuple[str, str], ...] = (
     (SPEC_SCREEN, "screen_text"),
 )
 
-# Snapshot CSV headers that are renamed on read (localised header -> our name).
-HEADER_ALIASES: dict[str, str] = {
-    SPEC_DISK: "disk_text",
-    SPEC_SCREEN: "screen_text",
-}
-
 SHOP_ORIGIN = "https://shop.example"
 
 CATEGORIES: tuple[str, ...] = ("normal", "gaming", "office", "business")
