@@ -39,12 +39,14 @@ LOWER[65:91] += 32
 def shares_of_copies(texts: list[str]) -> np.ndarray:
     """One over the number of texts that have the same smallest shingle hash, so that near copies teach as one text."""
     data, offsets = text_bytes(pa.array(texts, pa.string()))
-    starts, ends, first = word_bounds(data, offsets)
-    runs, bounds = shingle_hashes(span_hashes(data, starts, ends, fold_case=True), first, 5)
     least = np.zeros(len(texts), np.uint64)
-    full = np.flatnonzero(np.diff(bounds))
-    if len(full):
-        least[full] = np.minimum.reduceat(runs, bounds[full])
+    for i, j in text_slices(offsets):
+        part = data[offsets[i]:offsets[j]]
+        starts, ends, first = word_bounds(part, offsets[i:j + 1] - offsets[i])
+        runs, bounds = shingle_hashes(span_hashes(part, starts, ends, fold_case=True), first, 5)
+        full = np.flatnonzero(np.diff(bounds))
+        if len(full):
+            least[i + full] = np.minimum.reduceat(runs, bounds[full])
     _, group, size = np.unique(least, return_inverse=True, return_counts=True)
     return 1 / size[group]
 
@@ -57,21 +59,24 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray, least: int = 5, coverage:
     are toxic once both classes are weighted alike; near copies count as one text.  A stem is lengthened while one
     continuation keeps nearly all its toxic texts; up to ``most`` terms stay.
     """
-    seen = [Counter(), Counter()]
     share = shares_of_copies(texts)
     size = [share[~toxic].sum(), share[toxic].sum()]
-    for text, label, part in zip(texts, toxic, share.tolist(), strict=True):
-        forms = set()
-        for word in set(WORD.findall(text.lower())):
-            if len(word) >= SHORTEST:
-                forms.add(word + "$")
-                forms.update(word[:k] for k in range(SHORTEST, min(len(word), LONGEST) + 1))
-        count = seen[int(label)]
-        for form in forms:
-            count[form] += part
-    scale = (size[1] + 1) / (size[0] + 1)
     least = max(least, coverage * size[1])
-    good = {t: n for t, n in seen[1].items() if n >= least and n >= precision * (n + seen[0][t] * scale)}
+    seen = [Counter(), Counter()]
+    # Toxic texts name the candidates, so that the many forms of the other texts need no counter.
+    for label in (1, 0):
+        for k in np.flatnonzero(toxic == label):
+            forms = set()
+            for word in set(WORD.findall(texts[k].lower())):
+                if len(word) >= SHORTEST:
+                    forms.add(word + "$")
+                    forms.update(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
+            for form in forms if label else forms & seen[1].keys():
+                seen[label][form] += float(share[k])
+        if label:
+            seen[1] = Counter({form: n for form, n in seen[1].items() if n >= least})
+    scale = (size[1] + 1) / (size[0] + 1)
+    good = {t: n for t, n in seen[1].items() if n >= precision * (n + seen[0][t] * scale)}
     longer: dict[str, int] = {}
     for term, n in good.items():
         longer[term[:-1]] = max(longer.get(term[:-1], 0), n)
