@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shopsift.llm.bytetext import span_hashes, text_bytes, text_slices, word_bounds, words_inside
 from shopsift.llm.tables import corpus_table, stored
 
+#: Bytes of text whose passages are in the latent space at once.
+SLICE = 1 << 20
 #: A passage is two neighbouring steps of words.
 STEP = 20
 #: Words that are more frequent than this part of all steps say nothing about a passage.
@@ -31,7 +33,7 @@ LEAK_TYPE = "doc_id long, item_id long, cosine double, overlap double, answer_fo
 def words_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of texts: the first text's place, hashes of all words, and each text's first word (n + 1 values)."""
     data, offsets = text_bytes(column)
-    for i, j in text_slices(offsets):
+    for i, j in text_slices(offsets, SLICE):
         part = data[offsets[i]:offsets[j]]
         starts, ends, first = word_bounds(part, offsets[i:j + 1] - offsets[i], words_inside(part))
         yield i, span_hashes(part, starts, ends, fold_case=True), first
