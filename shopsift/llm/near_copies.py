@@ -135,8 +135,8 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """Numbers of shingles in at least as many groups as there are shingles, which a byte each can hold."""
-    groups = max(GROUPS, 1 << max(0, len(shingles) - 1).bit_length())
+    """Numbers of shingles in groups that hold one or two on average, so that a byte each is enough."""
+    groups = max(GROUPS, 1 << (len(shingles) // 2).bit_length())
     return np.bincount((shingles >> np.uint64(8)).astype(np.int64) & groups - 1, minlength=groups).astype(np.uint8)
 
 
@@ -192,7 +192,8 @@ def features(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                     rank = np.sort(rank | (frequent[at] == own).astype(np.uint64) << np.uint64(63))
-                keys.append(rank[:n - -(-PERCENT * n // 100) + 1 if n else 0].view(np.int64))
+                # 48 bits tell shingles apart well enough: a false match only adds a text to compare.
+                keys.append((rank[:n - -(-PERCENT * n // 100) + 1 if n else 0] >> np.uint64(16)).view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -230,8 +231,11 @@ def pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def possible_links(described: DataFrame) -> DataFrame:
-    """Links (a, b) that join all texts of ``described`` which may be similar; they may join more."""
+def possible_links(keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all texts of ``keys`` (doc, keys) which may be similar; they may join more.
+
+    ``counts`` (doc, n_shingles, counts) describes these texts and may describe others.
+    """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches):
             key, doc = table["key"].to_numpy(), table["doc"].to_numpy()
@@ -263,10 +267,10 @@ def possible_links(described: DataFrame) -> DataFrame:
                 found.append((doc[a + moved], doc[a + label[moved]]))
             yield pairs(found)
 
-    shared = stored(described.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
+    shared = stored(keys.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
                     .mapInArrow(blocks, "block long, sure boolean, docs array<long>"), "shared_shingles")
     small = (shared.where("not sure").groupBy(F.xxhash64("docs").alias("block")).agg(F.first("docs").alias("docs"))
-             .select("block", F.explode("docs").alias("doc")).join(described.select("doc", "n_shingles", "counts"), "doc")
+             .select("block", F.explode("docs").alias("doc")).join(counts, "doc")
              .select("block", "doc", "n_shingles", "counts").repartition("block").sortWithinPartitions("block", "doc"))
     sure = shared.where("sure").select(F.col("docs")[1].alias("a"), F.col("docs")[0].alias("b"))
     return small.mapInArrow(link, "a long, b long").union(sure).distinct()
@@ -304,9 +308,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     described = stored(features(named, frequent_shingles(named)), "shingle_features")
     filled = described.where("n_shingles > 0 and doc is not null")
     copies = filled.groupBy("digest").agg(F.min("doc").alias("first"))
-    alone = stored(filled.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"]), "distinct_sets")
+    alone = filled.select("doc", "keys").join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
 
-    family = stored(components(possible_links(alone)), "families")
+    family = stored(components(possible_links(alone, filled.select("doc", "n_shingles", "counts"))), "families")
     members = family.union(family.select("component", "component").distinct()).toDF("doc", "family")
     sized = members.join(members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY).alias("parts")), "family")
     part = F.pmod(F.xxhash64("doc"), "parts")
