@@ -13,6 +13,7 @@ links, then one for each family, where links are verified.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ PIVOTS = 64
 
 FEATURE_TYPE = "doc long, n_shingles long, digest binary, counts binary, keys array<long>"
 LAST_ID = (1 << 63) - 1
+#: Keys from here on are shingles that many texts hold.
+FREQUENT_KEY = 1 << 47
 
 
 def needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
@@ -232,16 +235,20 @@ def pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def possible_links(keys: DataFrame, counts: DataFrame) -> DataFrame:
-    """Links (a, b) that join all texts of ``keys`` (doc, keys) which may be similar; they may join more.
+    """Links (a, b) that join all texts of ``keys`` (doc, n_shingles, keys) which may be similar; they may join more.
 
-    ``counts`` (doc, n_shingles, counts) describes these texts and may describe others.
+    ``counts`` (doc, n_shingles, counts) describes these texts and may describe others.  The smaller of two similar texts
+    holds a shared key among its first ones already (``early``), so texts that share only later keys are no link.  That
+    keeps texts apart which fill the same long template with words of their own.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches):
-            key, doc = table["key"].to_numpy(), table["doc"].to_numpy()
+            key, doc, early = (table[c].to_numpy() for c in ("key", "doc", "early"))
             bounds = bounds_of(key)
             names, members, sure = [], [], []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                if not early[a:b].any():
+                    continue
                 if b - a > BLOCK:
                     members += [doc[[a, k]] for k in range(a + 1, b)]
                     names += range(a + 1, b)
@@ -267,13 +274,25 @@ def possible_links(keys: DataFrame, counts: DataFrame) -> DataFrame:
                 found.append((doc[a + moved], doc[a + label[moved]]))
             yield pairs(found)
 
-    shared = stored(keys.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
+    rows = keys.select("doc", "n_shingles", F.posexplode("keys").alias("at", "key"))
+    rows = rows.select("key", "doc", (F.col("at") * (100 + PERCENT) <= F.col("n_shingles") * (100 - PERCENT)).alias("early"), "n_shingles")
+
+    # Texts of a crowded key are never gathered: each joins one text for its own class of sizes and one for the class below.
+    often = rows.where(F.col("key") >= FREQUENT_KEY)
+    crowded = stored(often.groupBy("key").count().where(F.col("count") > BLOCK).select("key"), "crowded_keys")
+    crowd = often.join(F.broadcast(crowded), "key").withColumn("class", F.floor(F.log("n_shingles") / math.log(1.4)))
+    heads = crowd.where("early").groupBy("key", "class").agg(F.min("doc").alias("a"))
+    joins = (crowd.select("key", F.col("doc").alias("b"), F.explode(F.array("class", F.col("class") - 1)).alias("class"))
+             .join(F.broadcast(heads), ["key", "class"]).where("a <> b").select("a", "b"))
+
+    shared = stored(rows.join(F.broadcast(crowded), "key", "left_anti").select("key", "doc", "early")
+                    .repartition("key").sortWithinPartitions("key", "doc")
                     .mapInArrow(blocks, "block long, sure boolean, docs array<long>"), "shared_shingles")
     small = (shared.where("not sure").groupBy(F.xxhash64("docs").alias("block")).agg(F.first("docs").alias("docs"))
              .select("block", F.explode("docs").alias("doc")).join(counts, "doc")
              .select("block", "doc", "n_shingles", "counts").repartition("block").sortWithinPartitions("block", "doc"))
     sure = shared.where("sure").select(F.col("docs")[1].alias("a"), F.col("docs")[0].alias("b"))
-    return small.mapInArrow(link, "a long, b long").union(sure).distinct()
+    return small.mapInArrow(link, "a long, b long").union(sure).union(joins).distinct()
 
 
 def verified_links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
@@ -308,7 +327,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     described = stored(features(named, frequent_shingles(named)), "shingle_features")
     filled = described.where("n_shingles > 0 and doc is not null")
     copies = filled.groupBy("digest").agg(F.min("doc").alias("first"))
-    alone = filled.select("doc", "keys").join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
+    alone = filled.select("doc", "n_shingles", "keys").join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
 
     family = stored(components(possible_links(alone, filled.select("doc", "n_shingles", "counts"))), "families")
     members = family.union(family.select("component", "component").distinct()).toDF("doc", "family")
@@ -322,13 +341,18 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     large = sized.where("parts > 1")
     if not large.isEmpty():
-        # What the pivots did not reach meets every text of its family.
+        # What the pivots did not reach meets every text of its family, one half-filled place of texts with another at a time.
         reached = components(links).withColumnRenamed("node", "doc")
         state = stored(large.join(reached, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "large_families")
-        main = (state.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        rest = state.join(main, "family").withColumn("all", F.sequence(F.lit(0), F.col("parts") - 1))
-        parts = F.when(F.col("component") != F.col("main"), F.col("all")).otherwise(F.array(part))
-        links = links.union(stored(verified_links(named, deal(rest, parts)), "similar_rest"))
+        main = (state.groupBy("family", "component").count().groupBy("family")
+                .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("reached"), F.sum("count").alias("all")))
+        halves = main.select("family", "main", F.ceil((F.col("all") - F.col("reached")) * 2 / FAMILY).alias("others"), F.ceil(F.col("reached") * 2 / FAMILY).alias("mains"))
+        other, last = F.col("component") != F.col("main"), F.col("others") + F.col("mains") - 1
+        half = F.when(other, F.pmod(F.xxhash64("doc"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("doc"), "mains"))
+        rest = state.join(F.broadcast(halves.where("others > 0")), "family").withColumn("half", half)
+        met = rest.select("doc", "family", "half", F.explode(F.sequence(F.lit(0), F.when(other, last).otherwise(F.col("others") - 1))).alias("with")).where("half <> with")
+        pairs_of_halves = met.select("doc", F.xxhash64("family", F.least("half", "with"), F.greatest("half", "with")).alias("place"))
+        links = links.union(stored(verified_links(named, pairs_of_halves), "similar_rest"))
 
     found = components(links)
     result = (described.join(copies, "digest", "left").withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))

@@ -98,6 +98,26 @@ def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     assert sorted(map(tuple, near_copies.similar_texts(frame(spark, rows)).collect())) == components_of(rows)
 
 
+@pytest.mark.parametrize("block", [8, 4096])
+def test_texts_of_one_template_never_meet_all_at_once(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(near_copies, "FAMILY", 64)
+    monkeypatch.setattr(near_copies, "PIVOTS", 4)
+    places, verify = [], near_copies.verified_links
+
+    def watched(texts, dealt):
+        places.extend(r["count"] for r in dealt.groupBy("place").count().collect())
+        return verify(texts, dealt)
+
+    monkeypatch.setattr(near_copies, "verified_links", watched)
+    template = " ".join(f"t{i}" for i in range(80))
+    # The first 200 texts share 76 of 116 shingles, the others 76 of 96.
+    rows = [(d, f"{template} {' '.join(f'own{d}x{i}' for i in range(20 if d < 200 else 10))}") for d in range(240)]
+    found = {r.doc_id: r.component_id for r in near_copies.similar_texts(frame(spark, rows)).collect()}
+    assert found == {d: min(d, 200) for d in range(240)}
+    assert max(places, default=0) < 110
+
+
 def test_tree_leaves_out_no_vector_within_the_bound():
     rng = np.random.default_rng(6)
     counts = rng.poisson(2, (500, near_copies.GROUPS)).astype(np.uint16)
