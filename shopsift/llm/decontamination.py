@@ -39,6 +39,11 @@ def words_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield i, span_hashes(part, starts, ends, fold_case=True), first
 
 
+def parts_of(item: np.ndarray) -> list[np.ndarray]:
+    """Overlapping parts of an item, as long as passages are."""
+    return [item[low:low + 2 * STEP] for low in range(0, max(1, len(item) - STEP), STEP)]
+
+
 @dataclass
 class Benchmark:
     """Items as word hashes, and their joint vocabulary in ascending order."""
@@ -146,15 +151,16 @@ def corpus_themes(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int
 
 
 def latent_space(texts: DataFrame, bench: Benchmark, themes: int = 32, seed: int = 11) -> LatentSpace:
-    """A randomised singular value decomposition of the passages of the corpus together with the items.
+    """A randomised singular value decomposition of the passages of the corpus together with those of the items.
 
     The items weigh more than the corpus, so that the space holds what tells them apart and not only common themes.
+    Their parts span it, because a passage is far from the whole of a long item.
     """
     frequency, total, gram = corpus_themes(texts, bench, themes, seed)
     rare = math.log(total + 2)
     weight = np.where(frequency > max(COMMON * total, 5), 0, rare - np.log(frequency + 1)).clip(0).astype(np.float32)
     gram *= weight[:, None]
-    own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, i), minlength=len(weight)) * weight for i in bench.items], 1)
+    own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, part), minlength=len(weight)) * weight for i in bench.items for part in parts_of(i)], 1)
     both = np.hstack([0.1 * gram / np.maximum(np.linalg.norm(gram, axis=0), 1e-9), own / np.maximum(np.linalg.norm(own, axis=0), 1e-9)])
     axes, sizes, _ = np.linalg.svd(both, full_matrices=False)
     return LatentSpace(weight, rare, axes[:, sizes > 1e-3 * sizes[0]].astype(np.float32))
@@ -185,8 +191,7 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
     scaled = space.axes * space.weight[:, None]
     queries, owners = [], []
     for k, item in enumerate(bench.items):
-        for low in range(0, max(1, len(item) - STEP), STEP):
-            part = item[low:low + 2 * STEP]
+        for part in parts_of(item):
             tfidf = np.bincount(np.searchsorted(bench.vocabulary, part), minlength=size) * space.weight
             queries.append(tfidf @ space.axes / max(np.linalg.norm(tfidf), 1e-9))
             owners.append(k)
@@ -268,7 +273,8 @@ def read_items(benchmark: DataFrame, answer_share: float = 0.2, least: int = 5)
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.2, verbatim: float = 0.75, reworded: float = 0.5, at_once: int = 240) -> DataFrame:
     """Which documents of ``docs`` (doc_id, text) hold which items of ``benchmark`` (item_id, text).
 
-    Every document is compared with every item, ``at_once`` items in one latent space.  A candidate passage leaks the
+    Every document is compared with every item.  The parts of items in one latent space are up to ``at_once``, or those
+    of a single longer item.  A candidate passage leaks the
     item if ``verbatim`` of the item's words stand there in order, or ``reworded`` of them together with the answer.
     Returns doc_id, item_id, the best ``cosine``, ``overlap`` and ``answer_found``.  Null and empty texts leak nothing,
     repeated rows are reported each.
@@ -276,8 +282,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.2, verba
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bench = read_items(benchmark)
     found = texts.sparkSession.createDataFrame([], LEAK_TYPE)
-    for low in range(0, len(bench.ids) if bench else 0, at_once):
-        part = slice(low, low + at_once)
+    bounds, held = [0], 0
+    for k, item in enumerate(bench.items if bench else []):
+        held += len(parts_of(item))
+        if held > at_once and k > bounds[-1]:
+            bounds.append(k)
+            held = len(parts_of(item))
+    for low, high in zip(bounds, [*bounds[1:], len(bench.ids)] if bench else [], strict=False):
+        part = slice(low, high)
         some = Benchmark(bench.ids[part], bench.items[part], bench.answers[part])
         found = found.union(leaks_of(texts, some, latent_space(texts, some), cosine, verbatim, reworded))
     return found

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import sys
 
 import pytest
@@ -57,6 +58,15 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert find_leaks(frame.limit(0), benchmark).count() == find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(3)
+    draw = lambda n: " ".join(f"w{int(rng.paretovariate(0.4)) % 50_000}" for _ in range(n))
+    items = [(k, draw(1000)) for k in range(6)]
+    docs = [(i, draw(300)) for i in range(100)] + [(500 + k, f"{draw(33)} {text} {draw(50)}") for k, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(500 + k, k) for k in range(6)]
+
+
 def test_pipeline_writes_tokens_of_clean_documents(spark, sf0001):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
     import corpus_pipeline
