@@ -100,7 +100,7 @@ def passage_sums(term: np.ndarray, step: np.ndarray, values: np.ndarray, count:
 
 
 def corpus_themes(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int) -> tuple[np.ndarray, int, np.ndarray]:
-    """One pass over the corpus: each term's occurrences, the number of steps, and the Gram matrix times random directions.
+    """One pass over the corpus: each term's occurrences between different words, the number of steps, and the Gram matrix times random directions.
 
     The Gram matrix counts how often terms share a step.  Words of many items get no direction, as they are common everywhere.
     """
@@ -117,7 +117,10 @@ def corpus_themes(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int
                 steps = steps_of(first)
                 total += int(steps[-1])
                 at, term = bench.find(words)
-                found += np.bincount(term, minlength=size)
+                # A word between the same neighbours counts once, so that copies of a passage do not make its words common.
+                around = words[np.maximum(at, 1) - 1] * np.uint64(3) + words[np.minimum(at + 1, len(words) - 1)] * np.uint64(5)
+                _, once = np.unique(around * np.uint64(0x9E3779B97F4A7C15) ^ words[at], return_index=True)
+                found += np.bincount(term[once], minlength=size)
                 keep = telling[term]
                 at, term = at[keep], term[keep]
                 if len(term):
@@ -158,7 +161,12 @@ def latent_space(texts: DataFrame, bench: Benchmark, themes: int = 32, seed: int
     """
     frequency, total, gram = corpus_themes(texts, bench, themes, seed)
     rare = math.log(total + 2)
-    weight = np.where(frequency > max(COMMON * total, 5), 0, rare - np.log(frequency + 1)).clip(0).astype(np.float32)
+    common = frequency > max(COMMON * total, 5)
+    for part in (np.searchsorted(bench.vocabulary, part) for i in bench.items for part in parts_of(i)):
+        if common[part].all():
+            # Nothing else tells this part, so its words keep their weights.
+            common[part] = False
+    weight = np.where(common, 0, (rare - np.log(frequency + 1)).clip(1)).astype(np.float32)
     gram *= weight[:, None]
     own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, part), minlength=len(weight)) * weight for i in bench.items for part in parts_of(i)], 1)
     both = np.hstack([0.1 * gram / np.maximum(np.linalg.norm(gram, axis=0), 1e-9), own / np.maximum(np.linalg.norm(own, axis=0), 1e-9)])

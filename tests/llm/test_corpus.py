@@ -67,6 +67,17 @@ def test_long_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(500 + k, k) for k in range(6)]
 
 
+@pytest.mark.parametrize("quoted", [False, True])
+def test_an_item_that_a_third_of_the_rows_hold_is_found(spark, quoted):
+    rng = random.Random(4)
+    draw = lambda n: " ".join(f"w{int(rng.paretovariate(0.4)) % 50_000}" for _ in range(n))
+    item = " ".join(f"item{i}" for i in range(30))
+    docs = [(i, draw(250 if quoted else 400)) for i in range(400)]
+    docs += [(1000 + i, f"{draw(rng.randint(100, 120))} {item} {draw(100)}" if quoted else item) for i in range(200)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [*range(1000, 1200)]
+
+
 def test_pipeline_writes_tokens_of_clean_documents(spark, sf0001):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
     import corpus_pipeline
