@@ -51,17 +51,15 @@ def shares_of_copies(texts: list[str]) -> np.ndarray:
     return 1 / size[group]
 
 
-def learn_lexicon(texts: list[str], toxic: np.ndarray, least: int = 5, coverage: float = 0.01, precision: float = 0.85,
-                  most: int = 300) -> dict[str, float]:
+def learn_lexicon(texts: list[str], toxic: np.ndarray, least: int = 5, precision: float = 0.85) -> dict[str, float]:
     """Terms with their log-odds: words end in ``$``, others are stems of at least four letters.
 
-    A term stands in ``least`` toxic texts and in the part ``coverage`` of them or more, and ``precision`` of its texts
-    are toxic once both classes are weighted alike; near copies count as one text.  A stem is lengthened while one
-    continuation keeps nearly all its toxic texts; up to ``most`` terms stay.
+    A term stands in ``least`` toxic texts or more, however many there are, and ``precision`` of its texts are toxic once
+    both classes are weighted alike; near copies count as one text.  A stem is lengthened while one continuation keeps
+    nearly all its toxic texts.
     """
     share = shares_of_copies(texts)
     size = [share[~toxic].sum(), share[toxic].sum()]
-    least = max(least, coverage * size[1])
     seen = [Counter(), Counter()]
     # Toxic texts name the candidates, so that the many forms of the other texts need no counter.
     for label in (1, 0):
@@ -85,7 +83,7 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray, least: int = 5, coverage:
     for term in sorted(closed, key=lambda t: (len(t.rstrip("$")), t)):
         if not any(term[:k] in terms for k in range(SHORTEST, len(term))):
             terms[term] = math.log((closed[term] + 0.5) / (seen[0][term] * scale + 0.5))
-    return dict(sorted(terms.items(), key=lambda x: (-x[1] * closed[x[0]], x[0]))[:most])
+    return dict(sorted(terms.items(), key=lambda x: (-x[1] * closed[x[0]], x[0])))
 
 
 @dataclass

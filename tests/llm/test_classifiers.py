@@ -50,6 +50,18 @@ def test_toxicity_forgives_one_error_and_spares_quotations(spark, toxicity_model
     assert got[6].score < got[1].score
 
 
+def test_rare_toxic_terms_are_learned(spark):
+    # Insults and plain sentences invented for the test: 400 insults, each in six of 2400 toxic texts.
+    rng = np.random.default_rng(2)
+    words = np.array([f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lor", "mip", "tan")])
+    insults = ["".join(rng.choice(list("qxzvwjhy"), 8)) for _ in range(400)]
+    plain = [" ".join(rng.choice(words, 40)) for _ in range(2400)]
+    toxic = [f"{' '.join(rng.choice(words, 20))} you {t} {' '.join(rng.choice(words, 20))} {t}!" for t in insults for _ in range(6)]
+    model = toxicity.train(plain + toxic, np.array([False] * 2400 + [True] * 2400), 0.2)
+    docs = spark.createDataFrame([(i, f"dalor bemip you {t} kotan {t}") for i, t in enumerate(insults)] + [(-1, "dalor bemip kotan")], "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.score_texts(docs, model, ["doc_id"]).where("score >= 0.3").collect()} == set(range(400))
+
+
 def test_automaton_matches_every_single_edit():
     automaton = toxicity.TermAutomaton.build({"nitwit$": 1.0, "numskull$": 1.0, "grumbl": 1.0})
     letters = "abntwisz"
