@@ -1,4 +1,4 @@
-"""Licence notices found paragraph by paragraph with a trained classifier and confirmed against templates.
+"""Licence notices found in lines, and in runs of lines over which they are wrapped, with a trained classifier and confirmed against templates.
 
 A multinomial logistic regression over hashed single words and word pairs
 tells families of licences from each other and from ordinary text.  It learns
@@ -9,6 +9,8 @@ unlike all the family's templates, is an unknown licence if it still reads like
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -82,6 +84,12 @@ OTHERS = [
 NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *TEMPLATES]
 FEATURES = 1 << 15
+#: The most neighbouring lines that are read as one notice.
+WRAPPED = 4
+#: The part of a template's words that a notice holds.
+ALIKE = 0.6
+#: Words that any text holds; they tell nothing of a notice while a template has others.
+PLAIN = set("a all and any are by can for in is it may not of on or that the this to under use with without work you".split())
 
 
 def word_list(text: Column) -> Column:
@@ -102,6 +110,51 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "paragraph", "line", F.explode(F.array(word_list(F.col("line")))).alias("words")).where(F.size("words") > 0)
 
 
+def telling_words(alike: float) -> list[str]:
+    """Words of which every text has one that holds the part ``alike`` of a template's words."""
+    out = set()
+    for text in (t for texts in TEMPLATES.values() for t in texts):
+        words = sorted(set(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())), key=lambda w: (w in PLAIN, -len(w), w))
+        out.update(words[:int((1 - alike) * len(words) + 1e-9) + 1])
+    return sorted(out)
+
+
+def runs_of_lines(docs: DataFrame, alike: float) -> DataFrame:
+    """Lines of ``docs`` (row, doc_id, text) that hold a word, and runs of them that may hold a wrapped notice.
+
+    ``at`` counts the document's lines with words before the run, ``length`` is the number of its lines.
+    """
+    telling = F.array(*map(F.lit, telling_words(alike)))
+    split = F.transform(F.split("text", r"\R"), lambda line, k: F.struct(k.alias("paragraph"), line.alias("line"), word_list(line).alias("words")))
+    lines = docs.select("row", "doc_id", F.explode(F.array(split)).alias("lines"))
+    lines = lines.select("row", "doc_id", F.explode(F.array(F.filter("lines", lambda x: F.size(x["words"]) > 0))).alias("lines"))
+    told = F.transform("lines", lambda x: F.arrays_overlap(x["words"], telling))
+    lines = lines.where(F.size("lines") > 0).select("row", "doc_id", "lines", F.explode(F.array(told)).alias("told"))
+
+    def run(at: Column, length: int) -> Column:
+        own = F.slice("lines", at + 1, length)
+        return F.struct(at.alias("at"), F.lit(length).alias("length"), F.get("lines", at)["paragraph"].alias("paragraph"),
+                        F.array_join(F.transform(own, lambda x: x["line"]), "\n").alias("line"), F.flatten(F.transform(own, lambda x: x["words"])).alias("words"))
+
+    def runs(length: int) -> Column:
+        places = F.sequence(F.lit(0), F.size("lines") - 1)
+        if length > 1:
+            places = F.filter(places, lambda at: (at + length <= F.size("lines")) & F.exists(F.slice("told", at + 1, length), lambda x: x))
+        return F.transform(places, lambda at: run(at, length))
+
+    return lines.select("row", "doc_id", F.explode(F.concat(*map(runs, range(1, WRAPPED + 1)))).alias("run")).select("row", "doc_id", "run.*")
+
+
+def best_matches(found: Column) -> Column:
+    """Of matches that overlap the best: lines that are notices by themselves, then the likest runs, then unknown licences."""
+    def hidden(x: Column, y: Column) -> Column:
+        meet = (x["at"] < y["at"] + y["length"]) & (y["at"] < x["at"] + x["length"])
+        return meet & F.when(x["length"] > 1, (y["length"] > 1) | (x["family"] == y["family"])).otherwise((x["family"] == UNKNOWN) & (y["length"] > 1))
+
+    ordered = F.array_sort(found)
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), lambda kept, x: F.when(F.exists(kept, lambda y: hidden(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """Label and words of every template and of its longer parts, from the first half of a notice to the whole."""
     told = [(CLASSES.index(family), text) for family, texts in {**TEMPLATES, UNKNOWN: OTHERS}.items() for text in texts]
@@ -145,20 +198,28 @@ def likeness(words: Column, family: Column) -> Column:
     return out
 
 
-def find_licences(docs: DataFrame, model: LogisticRegressionModel, least: float = 0.5, alike: float = 0.6) -> DataFrame:
+def find_licences(docs: DataFrame, model: LogisticRegressionModel, least: float = 0.5, alike: float = ALIKE) -> DataFrame:
     """The licence notices in ``docs`` (doc_id, text): doc_id, paragraph, family, probability, likeness and the line.
 
     ``family`` is ``unknown`` where the best family's probability is under ``least`` or no template of it shares the
-    part ``alike`` of its words.  Documents without a notice, null and empty texts give no row; repeated rows give each
+    part ``alike`` of its words.  A notice may be wrapped over up to four lines; ``paragraph`` is then its first line and
+    ``line`` holds all of them.  Documents without a notice, null and empty texts give no row; repeated rows give each
     their own.
     """
-    scored = model.transform(hashed(paragraphs(docs))).where(F.col("prediction") > 0)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    scored = model.transform(hashed(runs_of_lines(rows, alike))).where(F.col("prediction") > 0)
     p = vector_to_array("probability")
-    best = scored.select("doc_id", "paragraph", "line", "words", F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1).alias("best"),
+    best = scored.select("row", "doc_id", "at", "length", "paragraph", "line", "words",
+                         F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1).alias("best"),
                          F.get(p, F.col("prediction").cast("int")).alias("probability"))
     compared = best.withColumn("likeness", likeness(F.col("words"), F.col("best")))
     sure = (F.col("probability") >= least) & (F.col("likeness") >= alike)
-    return compared.select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"), "probability", "likeness", "line")
+    named = compared.withColumn("family", F.when(sure, F.col("best")).otherwise(UNKNOWN)).where((F.col("length") == 1) | (F.col("family") != UNKNOWN))
+    rank = F.when(F.col("family") == UNKNOWN, 2).when(F.col("length") > 1, 1).otherwise(0)
+    match = F.struct(rank.alias("rank"), (-F.col("likeness")).alias("unlike"), "length", "at", "paragraph", "family", "probability", "likeness", "line")
+    matches = named.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.collect_list(match).alias("found"))
+    return (matches.select("doc_id", F.explode(best_matches(F.col("found"))).alias("m"))
+            .select("doc_id", "m.paragraph", "m.family", "m.probability", "m.likeness", "m.line"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

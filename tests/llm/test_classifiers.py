@@ -91,3 +91,23 @@ def test_licences_are_named_confirmed_or_unknown(spark, sf0001):
     found = licences.find_licences(spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id long, text string, probability double"), model)
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(1, 1, "apache-2.0"), (6, 0, "unknown")]
     assert licences.find_licences(corpus.limit(0), model).count() == 0
+
+
+def test_wrapped_notices_are_named(spark, sf0001):
+    corpus = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    headers = {
+        "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "lgpl": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+        "bsd": """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions
+// are met:""",
+    }
+    docs = spark.createDataFrame([(k, f"some words here\n\n{h}\n\nimport os") for k, h in enumerate(headers.values())], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.train(spark, corpus, plain_documents=100)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown") == [(k, 2, family) for k, family in enumerate(headers)]
