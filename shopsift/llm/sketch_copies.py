@@ -176,7 +176,7 @@ def confirmed(texts: DataFrame, dealt: DataFrame) -> DataFrame:
         if held is None:
             yield links_batch(settle())
 
-    return (texts.join(dealt, "doc").select("place", "held", "doc", "label", "text")
+    return (texts.join(dealt.hint("merge"), "doc").select("place", "held", "doc", "label", "text")
             .repartition("place").sortWithinPartitions("place", F.desc("held"), "doc").mapInArrow(compare, "a long, b long"))
 
 
@@ -187,9 +187,10 @@ def links_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def stars(members: DataFrame, turn: int) -> DataFrame:
     """Rows of ``members`` (bucket, doc, label) in buckets of several labels, with the ``centre`` that this turn gives the bucket."""
-    head = F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("order"), "doc", "label")).alias("head")
-    heads = members.groupBy("bucket").agg(head, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return members.join(heads.select("bucket", F.col("head.doc").alias("centre"), F.col("head.label").alias("centre_label")), "bucket")
+    order = F.xxhash64("doc", F.lit(turn))
+    heads = members.groupBy("bucket").agg(F.min_by("doc", order).alias("centre"), F.min_by("label", order).alias("centre_label"),
+                                          F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return members.join(heads.drop("low", "high").hint("merge"), "bucket")
 
 
 def star_places(edges: DataFrame) -> DataFrame:
@@ -252,12 +253,23 @@ def family_places(members: DataFrame) -> DataFrame:
     return held.union(passing).select(F.xxhash64("family", "block", "part").alias("place"), "held", "doc", "label")
 
 
+def shared_buckets(described: DataFrame) -> DataFrame:
+    """Rows (bucket, doc) of the buckets that hold several texts."""
+    rows = described.select(F.explode("buckets").alias("bucket"), "doc")
+    return rows.join(rows.groupBy("bucket").count().where(F.col("count") > 1).hint("merge"), "bucket", "left_semi")
+
+
 def similar_links(texts: DataFrame, described: DataFrame) -> DataFrame:
-    """Links (a, b) that join all similar texts of ``described``, whose shingle sets all differ."""
-    members = described.select(F.explode("buckets").alias("bucket"), "doc", F.col("doc").alias("label"))
+    """Links (a, b) that join all similar texts of ``described``, whose shingle sets all differ.
+
+    All texts are shuffled once, to keep those that share a bucket; only these go on.
+    """
+    buckets = stored(shared_buckets(described), "sketch_buckets")
+    texts = stored(texts.join(buckets.select("doc").distinct().hint("merge"), "doc", "left_semi"), "sketch_texts")
+    members = buckets.withColumn("label", F.col("doc"))
     links, turn = None, 0
     while True:
-        spread = stored(stars(members, turn), "sketch_buckets")
+        spread = stored(stars(members, turn), "sketch_spread")
         edges = stored(spread.where("label <> centre_label").select("centre", "centre_label", "doc", "label").distinct(), "sketch_stars")
         found = stored(confirmed(texts, star_places(edges)), "sketch_links")
         links = found if links is None else links.union(found)
