@@ -44,19 +44,43 @@ def with_snapshot_date(df: DataFrame, file_col: str = "snapshot_file") -> DataFr
     return df.withColumn("snapshot_date", snapshot_date(file_col))
 
 
-def column_for_key(key: str) -> str:
-    """Column name for a spec key outside the defaults: lower case, ``_`` for the rest."""
-    for k, name in rules.DEFAULT_SPEC_COLUMNS:
-        if k == key:
-            return name
-    return re.sub(r"\W+", "_", key.strip().lower()).strip("_") or "spec"
+def distinct_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """``names`` with numbers added where a name is taken already; case makes no difference, as in Spark's column names."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        n, own = 1, name
+        while own.lower() in used:
+            n += 1
+            own = f"{name}_{n}"
+        used.add(own.lower())
+        out.append(own)
+    return out
+
+
+def spec_columns(keys: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
+    """A column name of its own for each spec key: the set name of a common key, else the key in lower case with ``_`` for the rest."""
+    common = dict(rules.DEFAULT_SPEC_COLUMNS)
+    others = sorted(k for k in set(keys) if k not in common)
+    names = [re.sub(r"\W+", "_", k.strip().lower()).strip("_") or "spec" for k in others]
+    found = common | dict(zip(others, distinct_names(names, [*common.values(), *taken]), strict=True))
+    return {k: found[k] for k in keys}
+
+
+def spec_keys(rows: DataFrame, rows_col: str = "spec_rows") -> list[str]:
+    """Every spec key of ``rows``, in code-point order.  They become columns, so their number is that of a table's columns."""
+    keys = rows.select(F.explode(F.map_keys(S.spec_map(rows_col))).alias("key")).distinct()
+    return sorted(r.key for r in keys.collect())
 
 
 def widen_specs(rows: DataFrame, keys: Sequence[str] | None = None,
                 rows_col: str = "spec_rows") -> DataFrame:
-    """One string column per spec key, aligned by key, NULL where a row lacks it."""
+    """One string column per spec key, aligned by key, NULL where a row lacks it.
+
+    Without ``keys`` these are the common ones; :func:`spec_keys` finds all.  Keys that differ in case or spaces alone
+    keep columns of their own.
+    """
     keys = [k for k, _ in rules.DEFAULT_SPEC_COLUMNS] if keys is None else list(keys)
     specs = S.spec_map(rows_col)
     with_map = rows.withColumn("_specs", specs)
     return with_map.withColumns(
-        {column_for_key(k): S.spec_value("_specs", k) for k in keys}).drop("_specs")
+        {name: S.spec_value("_specs", k) for k, name in spec_columns(keys, rows.columns).items()}).drop("_specs")

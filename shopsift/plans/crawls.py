@@ -14,6 +14,7 @@ notice naming the file is recorded only after that write has committed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from shopsift.plans.messages import decode_triggers, trigger_quarantine
 from shopsift.plans.pages import FIRST_PAGE, LAST_PAGE, card_rows
 from shopsift.plans.snapshots import SPEC_WIDEN_SQL
 from shopsift.sources.tables import crawl_triggers, listing_cards, shop_pages
-from shopsift.sources.workspace import materialize, run_folder
+from shopsift.sources.workspace import hadoop_path, materialize, path_exists, run_folder
 
 SNAPSHOT_CARD_COLUMNS = (
     "snapshot_file", "crawl_id", "crawl_ts", "page_no", "card_pos", "image", "name",
@@ -69,7 +70,12 @@ def latest_listing_fetches(pages: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def crawl_cards(triggers: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards of every triggered crawl, from the latest fetch of each listing page."""
-    chosen = pages.join(latest_listing_fetches(pages, triggered_crawls(triggers)), ["page_id"], "left_semi")
+    return cards_of_crawls(triggered_crawls(triggers), pages)
+
+
+def cards_of_crawls(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Cards of the crawls whose instants ``crawls`` (crawl_ts) holds."""
+    chosen = pages.join(latest_listing_fetches(pages, crawls), ["page_id"], "left_semi")
     cards = card_rows(chosen, ("page_id", "crawl_id", "crawl_ts", "url"))
     return cards.withColumn("page_no", listing_page("url", FIRST_PAGE, LAST_PAGE))
 
@@ -114,29 +120,39 @@ def triggers_without_pages(triggers: DataFrame, pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- CSV folders
 
 
-def csv_frame(rows: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """snapshot_file, the text columns, one column per common spec key, headed by the key itself, and the rest of the card.
+def csv_frame(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """snapshot_file, the text columns, one column per spec key, headed by the key itself, and the rest of the card.
 
-    Spec keys are free text and may differ in case alone, so all of them, common ones too, stand in one JSON column.
+    ``keys`` are by default the common ones.  A key whose name is taken, such as one that differs from another in case
+    alone, gets a number added.  One JSON column holds all specs under their exact keys.
     """
-    keys = tuple(k for k, _ in rules.DEFAULT_SPEC_COLUMNS) if keys is None else keys
+    keys = [k for k, _ in rules.DEFAULT_SPEC_COLUMNS] if keys is None else keys
+    heads = SN.distinct_names([k.strip() and k.replace("`", "'") or "spec" for k in keys], ["snapshot_file", *CSV_TEXT_COLUMNS, *CSV_CARD_COLUMNS])
     with_map = rows.withColumn("_specs", S.spec_map("spec_rows"))
     seen = {"specs": F.to_json("_specs", {"ignoreNullFields": "false"}), "crawl_ts": F.date_format("crawl_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")}
     return with_map.select("snapshot_file", *CSV_TEXT_COLUMNS,
-                           *[S.spec_value("_specs", k).alias(k) for k in keys],
+                           *[S.spec_value("_specs", k).alias(head) for k, head in zip(keys, heads, strict=True)],
                            *[seen.get(c, F.col(c)).alias(c) for c in CSV_CARD_COLUMNS if c in rows.columns or c == "specs"])
 
 
 def write_snapshot_csv(frame: DataFrame, root: str) -> None:
-    """One header CSV folder per snapshot_file under ``root``, replacing those written before."""
+    """One header CSV folder per snapshot_file under ``root``, replacing those written before.
+
+    The headers are noted beside the folders too, so that a reader gets all of them in one job.
+    """
     (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy("snapshot_file").csv(root))
+    header = F.array(*[F.lit(c) for c in frame.columns if c != "snapshot_file"])
+    (frame.select("snapshot_file").distinct().select(header.alias("header"), "snapshot_file").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_file").parquet(_headers_path(root)))
+
+
+def _headers_path(root: str) -> str:
+    return f"{root.rstrip('/')}-headers"
 
 
 def _list_folders(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = hadoop_path(spark, root)
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path)
                   if s.isDirectory() and s.getPath().getName().startswith("snapshot_file="))
 
@@ -149,19 +165,23 @@ def read_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     line up.  Spec headers are renamed to their feature column names.
     """
     folders = _list_folders(spark, root)
+    noted = {}
+    if path_exists(spark, _headers_path(root)):
+        noted = {r.snapshot_file: tuple(r.header) for r in spark.read.schema("header array<string>, snapshot_file string").parquet(_headers_path(root)).collect()}
     by_header: dict[tuple[str, ...], list[str]] = {}
     for folder in folders:
-        header = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(folder).columns)
+        # Only folders that came from elsewhere are opened for their header.
+        header = noted.get(folder.rsplit("snapshot_file=", 1)[1]) or tuple(spark.read.options(**CSV_READ_OPTIONS).csv(folder).columns)
         by_header.setdefault(header, []).append(folder)
+    fixed = (*CSV_TEXT_COLUMNS, *CSV_CARD_COLUMNS, "snapshot_file")
+    names = SN.spec_columns(sorted({c for header in by_header for c in header if c not in fixed}), fixed)
     parts = []
     for header, paths in by_header.items():
         schema = ", ".join(f"`{c}` string" for c in header)
         df = (spark.read.options(**CSV_READ_OPTIONS).option("basePath", root).schema(schema)
               .csv(paths).withColumn("snapshot_file", F.regexp_extract(
                   F.input_file_name(), "snapshot_file=([^/]+)/", 1)))
-        parts.append(df.select([F.col(f"`{c}`").alias(SN.column_for_key(c))
-                                if c not in (*CSV_TEXT_COLUMNS, *CSV_CARD_COLUMNS, "snapshot_file") else F.col(c)
-                                for c in df.columns]))
+        parts.append(df.select([F.col(f"`{c}`").alias(names.get(c, c)) for c in df.columns]))
     if not parts:
         raise FileNotFoundError(f"no snapshot folders under {root}")
     out = parts[0]
@@ -206,7 +226,7 @@ def run_crawl_snapshots(triggers: DataFrame, pages: DataFrame, root: str) -> Cra
     cards = materialize(crawl_cards(triggers, pages))
     rows = snapshot_cards(cards)
     run = CrawlRun(*(f"{root}/{name}" for name in ("snapshots", "notices", "failed", "no_pages", "quarantined")), rows)
-    write_snapshot_csv(csv_frame(rows), run.snapshots)
+    write_snapshot_csv(csv_frame(rows, SN.spec_keys(rows)), run.snapshots)
     # Written only after the CSV write above has committed.
     notices = rows.select("snapshot_file").distinct().select(
         F.current_timestamp().alias("written_ts"), F.to_json(F.struct(F.col("snapshot_file").alias("fileName"))).alias("body"), "snapshot_file")

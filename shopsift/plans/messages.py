@@ -96,6 +96,11 @@ def _decoded_triggers(triggers: DataFrame) -> DataFrame:
         _reason(is_object, has_key, ts.isNotNull(), "date").alias("reason"))
 
 
+def checked_triggers(triggers: DataFrame) -> DataFrame:
+    """All triggers, also those of a stream, with the crawl instant they ask for or the reason why they are invalid."""
+    return _decoded_triggers(triggers).select("message_id", "received_ts", "body", "crawl_ts", "reason")
+
+
 def decode_triggers(triggers: DataFrame) -> DataFrame:
     """Valid crawl triggers with the crawl instant they ask for and is_redelivery."""
     valid = _decoded_triggers(triggers).where(F.col("reason").isNull())

@@ -3,11 +3,10 @@
 A snapshot-ready notice announces a snapshot file.  Publishing scores that
 snapshot's rows for every usage profile, numbers them within (date,
 category) and writes them to a Parquet table partitioned by ``snapshot_date``
-and ``category``.  Writes use dynamic partition overwrite, so publishing a
-date again replaces exactly that date's partitions: repeated notices and
-re-runs change nothing, other dates stay in place.  Next to the rankings a
-small table of published dates keeps the earliest notice of each date, which
-is when the date became visible to readers.
+and ``category``.  Publishing a date again replaces that date whole and in one
+step: repeated notices and re-runs change nothing, other dates stay in place,
+and readers never see a date half old and half new.  The table also keeps the
+earliest notice of each date, which is when the date became visible to readers.
 
 Readers (best picks, rank movement, category documents and views, category
 scans and request answers) work either on the published table or, for the
@@ -18,6 +17,7 @@ the top ten of each for rank movement.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +33,7 @@ from shopsift.plans.messages import (SNAPSHOT_NOTICE_DECODE_SQL, decode_notices,
 from shopsift.plans.rankings import RANK_ORDER_SQL, TIE_BREAK, rank_order, score_rows
 from shopsift.plans.reference_sql import SCORES_CTE, on_snapshot
 from shopsift.sources.tables import category_requests, listing_cards, snapshot_notices
+from shopsift.sources.versions import Entry, current_dates, read_dates, replace_dates
 from shopsift.sources.workspace import materialize, run_folder
 
 CATEGORIES = tuple(p.category for p in rules.PROFILES)
@@ -41,6 +42,9 @@ PUBLISHED_COLUMNS = (
     "snapshot_date", "category", "rank", "crawl_id", "page_url", "card_pos", "name", "image",
     "current_price", "old_price", "brand", "cpu_model", "gpu_class", "ram_gb", "score",
 )
+PUBLISHED_TYPE = ("snapshot_date date, category string, rank int, crawl_id bigint, page_url string, card_pos int, name string, image string, "
+                  "current_price int, old_price int, brand string, cpu_model string, gpu_class string, ram_gb int, score double")
+DATES_TYPE = "snapshot_date date, snapshot_file string, first_notice_ts timestamp"
 PARTITION_COLUMNS = ("snapshot_date", "category")
 
 # Feature and spec columns a category document carries beyond the published ones.
@@ -124,66 +128,43 @@ class Publication:
     def rankings(self) -> str:
         return rankings_path(self.root)
 
-    @property
-    def dates(self) -> str:
-        return dates_path(self.root)
-
 
 def rankings_path(root: str) -> str:
     return f"{root.rstrip('/')}/rankings"
 
 
-def dates_path(root: str) -> str:
-    return f"{root.rstrip('/')}/dates"
+def _earliest_notice(old: Entry, new: Entry) -> Entry:
+    return new | {"first_notice": min(old["first_notice"], new["first_notice"])}
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
-    """Write ``df`` over the partitions it holds; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def publish_snapshots(announced: DataFrame, cards: DataFrame, root: str) -> None:
+    """Publish the snapshots of ``announced`` (one row per day) under ``root``, each date whole.
 
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    A date keeps the earliest notice that it was ever published for.  Without snapshots nothing is written.
+    """
+    days = announced.select("snapshot_date", "snapshot_file", F.unix_micros("first_notice_ts").alias("first_notice")).collect()
+    if days:
+        files = announced.sparkSession.createDataFrame([(d.snapshot_file,) for d in days], "snapshot_file string")
+        entries: dict[dt.date, Entry] = {d.snapshot_date: {"snapshot_file": d.snapshot_file, "first_notice": d.first_notice} for d in days}
+        replace_dates(ranked_rows(cards, files), rankings_path(root), entries, ("category",), _earliest_notice)
 
 
 def publish(notices: DataFrame, cards: DataFrame, root: str) -> Publication:
-    """Publish every snapshot the notices announce under ``root``.
-
-    Writes ``root/rankings`` (partitioned by snapshot_date and category) and
-    ``root/dates`` (partitioned by snapshot_date, earliest notice per date),
-    replacing the partitions of the dates published now.
-    """
-    spark = notices.sparkSession
-    announced = materialize(announced_snapshots(notices, cards))
-    _replace_partitions(ranked_rows(cards, announced), rankings_path(root), PARTITION_COLUMNS)
-    dates = announced.select("snapshot_date", "snapshot_file", "first_notice_ts")
-    if _path_exists(spark, dates_path(root)):
-        # Keep the earliest notice of dates published before.
-        known = spark.read.parquet(dates_path(root)).join(
-            dates.select("snapshot_date"), "snapshot_date", "left_semi")
-        dates = (dates.unionByName(known.select(*dates.columns))
-                 .groupBy("snapshot_date", "snapshot_file")
-                 .agg(F.min("first_notice_ts").alias("first_notice_ts")))
-        # The merge reads partitions it is about to replace: store it first.
-        dates = materialize(dates)
-    _replace_partitions(dates.select("snapshot_file", "first_notice_ts", "snapshot_date"),
-                        dates_path(root), ("snapshot_date",))
+    """Publish every snapshot that ``notices`` announce under ``root``."""
+    publish_snapshots(announced_snapshots(notices, cards), cards, root)
     return Publication(root, skipped_notices(notices, cards), notice_quarantine(notices))
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The published rankings with their columns in publication order."""
-    return spark.read.parquet(rankings_path(root)).select(*PUBLISHED_COLUMNS)
+def read_published(spark: SparkSession, root: str, snapshot_date: dt.date | None = None) -> DataFrame:
+    """The published rankings of all dates or of one; no rows where nothing was published."""
+    return read_dates(spark, rankings_path(root), PUBLISHED_TYPE, None if snapshot_date is None else {snapshot_date})
 
 
 def read_published_dates(spark: SparkSession, root: str) -> DataFrame:
     """Published dates: snapshot_date, snapshot_file, first_notice_ts."""
-    return spark.read.parquet(dates_path(root)).select(
-        "snapshot_date", "snapshot_file", "first_notice_ts")
+    days = [(d, e["snapshot_file"], e["first_notice"]) for d, e in current_dates(spark, rankings_path(root)).items()]
+    rows = spark.createDataFrame(days, "snapshot_date date, snapshot_file string, first_notice long")
+    return rows.select("snapshot_date", "snapshot_file", F.timestamp_micros("first_notice").alias("first_notice_ts"))
 
 
 def publish_rankings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -334,29 +315,28 @@ def category_views(spark: SparkSession, tables_dir: str, root: str | None = None
     return out
 
 
-def scan_category(spark: SparkSession, root: str, category: str, snapshot_date=None) -> DataFrame:
+def scan_category(spark: SparkSession, root: str, category: str, snapshot_date: dt.date | None = None) -> DataFrame:
     """All published rows of one category and date (default: the latest published date).
 
-    Both filters are on partition columns, so only that date's and
-    category's folder is read.
+    Only that date's and category's folder is read.  A date that was not published gives no rows.
     """
     rules.profile(category)
     if snapshot_date is None:
-        snapshot_date = read_published_dates(spark, root).agg(F.max("snapshot_date")).first()[0]
-        if snapshot_date is None:
-            return read_published(spark, root).where(F.lit(False))
-    rows = read_published(spark, root).where(
-        (F.col("category") == F.lit(category)) & (F.col("snapshot_date") == F.lit(snapshot_date)))
+        snapshot_date = max(current_dates(spark, rankings_path(root)), default=dt.date.min)
+    rows = read_published(spark, root, snapshot_date).where(F.col("category") == F.lit(category))
     return rows.select("snapshot_date", "category", "rank", "crawl_id", "page_url", "card_pos",
                        "name", "current_price", "score")
 
 
 def category_scan(spark: SparkSession, tables_dir: str, category: str = "normal",
-                  snapshot_date=None, root: str | None = None) -> DataFrame:
-    """Publish under ``root`` (a new folder by default), then scan one category and date."""
+                  snapshot_date: dt.date | None = None, root: str | None = None) -> DataFrame:
+    """Publish one date, the latest announced by default, under ``root`` (a new folder by default) and scan one category of it."""
     rules.profile(category)
     root = root or run_folder(spark, "publication")
-    publish(snapshot_notices(spark, tables_dir), listing_cards(spark, tables_dir), root)
+    cards = listing_cards(spark, tables_dir)
+    announced = announced_snapshots(snapshot_notices(spark, tables_dir), cards)
+    wanted = latest_snapshot(announced) if snapshot_date is None else announced.where(F.col("snapshot_date") == F.lit(snapshot_date))
+    publish_snapshots(wanted, cards, root)
     return scan_category(spark, root, category, snapshot_date)
 
 

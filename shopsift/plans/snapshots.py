@@ -33,7 +33,7 @@ def spec_widen(spark: SparkSession, tables_dir: str, keys: Sequence[str] | None
     """Snapshot rows with one string column per spec key, aligned by key name."""
     rows = SN.snapshot_rows(listing_cards(spark, tables_dir))
     wide = SN.widen_specs(rows, keys)
-    key_cols = [SN.column_for_key(k) for k in (keys or [k for k, _ in rules.DEFAULT_SPEC_COLUMNS])]
+    key_cols = list(SN.spec_columns(keys or [k for k, _ in rules.DEFAULT_SPEC_COLUMNS], rows.columns).values())
     return wide.select("snapshot_file", "page_url", "card_pos", "image", "name",
                        "old_price_text", "current_price_text", *key_cols)
 

@@ -84,7 +84,6 @@ def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     titles = (_titled(spark, tables_dir).select("name", "snapshot_date")
               .where(F.col("snapshot_date").isNotNull()).distinct())
-    titles = titles.cache()
     chain = F.broadcast(_snapshot_dates(titles))
     cur = titles.join(chain, "snapshot_date").select(
         "name", "snapshot_date", "prev_date", F.lit(True).alias("_in_cur"))

@@ -10,9 +10,21 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that ``path`` lies in, whatever its scheme, and the path in it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, else its warehouse folder.
 

@@ -27,8 +27,11 @@ from shopsift.plans import publishing as P
 from shopsift.plans.messages import notice_quarantine, valid_category
 from shopsift.plans.snapshots import SNAPSHOT_LISTINGS_SQL
 from shopsift.sources.tables import listing_cards, shop_pages, table_path
-from shopsift.sources.workspace import materialize, run_folder
+from shopsift.sources.workspace import hadoop_path, materialize, path_exists, run_folder
 
+SLICE_TYPE = "after bigint, upto bigint, batch_id bigint"
+CURRENT_TYPE = ("snapshot_file string, crawl_id bigint, crawl_ts timestamp, page_url string, card_pos int, name string, "
+                "current_price_text string")
 STATE_TYPE = "crawl_ts timestamp, crawl_id bigint, snapshot_file string"
 ANSWER_TYPE = "request_id bigint, category string, snapshot_date date, rank int, name string, score double"
 SNAPSHOT_TYPE = ("snapshot_file string, crawl_id bigint, crawl_ts timestamp, page_no int, card_pos int, image string, "
@@ -37,27 +40,19 @@ CURRENT_COLUMNS = ("snapshot_file", "crawl_id", "crawl_ts", "page_url", "card_po
                    "current_price_text")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def _replace(df: DataFrame, path: str, *partition_cols: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _batch_report(df: DataFrame, path: str, batch_id: int) -> None:
+def batch_report(df: DataFrame, path: str, batch_id: int) -> None:
     """Store a batch's report rows under its batch id, replacing a replay's."""
-    _replace(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found) and fs.getFileStatus(found).isDirectory())
 
 
 def file_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -93,16 +88,18 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def keep_crawling(spark: SparkSession, tables_dir: str, root: str, every: str = "1 minute") -> StreamingQuery:
-    """Build snapshots from crawl triggers as they arrive, until the returned query is stopped."""
-    pages = shop_pages(spark, tables_dir)
-    return start(file_stream(spark, tables_dir, "crawl_triggers"), lambda df, i: crawl_batch(spark, df, pages, root, i),
+    """Build snapshots from crawl triggers as they arrive, until the returned query is stopped.
+
+    A trigger's pages must have landed before it; ``live.keep_serving`` waits for them.
+    """
+    # Every batch opens the pages anew and so sees those that landed since.
+    return start(file_stream(spark, tables_dir, "crawl_triggers"), lambda df, i: crawl_batch(spark, df, shop_pages(spark, tables_dir), root, i),
                  f"{root}/checkpoint", processingTime=every)
 
 
 def keep_publishing(spark: SparkSession, tables_dir: str, root: str, every: str = "1 minute") -> StreamingQuery:
     """Publish the snapshots that notices announce as they arrive, until the returned query is stopped."""
-    cards = listing_cards(spark, tables_dir)
-    return start(file_stream(spark, tables_dir, "snapshot_notices"), lambda df, i: publish_batch(spark, df, cards, root, i),
+    return start(file_stream(spark, tables_dir, "snapshot_notices"), lambda df, i: publish_batch(spark, df, listing_cards(spark, tables_dir), root, i),
                  f"{root}/checkpoint", processingTime=every)
 
 
@@ -121,7 +118,7 @@ def merge_cards(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
     """
     rows = batch.select(*CURRENT_COLUMNS).withColumn("_batch", F.lit(batch_id))
     incoming = rows.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_in"))
-    if _exists(spark, target):
+    if path_exists(spark, target):
         current = spark.read.parquet(target).join(incoming.select("snapshot_file"), ["snapshot_file"], "left_semi")
         current = current.where(F.col("_batch") != batch_id).select(*CURRENT_COLUMNS, "_batch")
         known = current.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_cur"))
@@ -135,29 +132,41 @@ def merge_cards(spark: SparkSession, batch: DataFrame, target: str, batch_id: in
         (F.col("crawl_ts") == F.col("_w.crawl_ts")) & (F.col("crawl_id") == F.col("_w.crawl_id")))
     merged = materialize(kept.select(*[c for c in CURRENT_COLUMNS if c != "snapshot_file"], "_batch",
                                      "snapshot_file"))
-    _replace(merged, target, "snapshot_file")
+    replace_partitions(merged, target, "snapshot_file")
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], CURRENT_TYPE)
+    return spark.read.schema(CURRENT_TYPE).parquet(target).select(*CURRENT_COLUMNS)
 
 
 def current_listing_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
                            batches: int = 1) -> DataFrame:
-    """Merge all card rows, in ``batches`` landed_ts slices, into a current table."""
-    target = f"{root or run_folder(spark, 'current-listings')}/current"
-    cards = listing_cards(spark, tables_dir)
-    if batches <= 1:
-        merge_cards(spark, cards, target, 0)
-    else:
-        # Slices of equal landed_ts width, merged oldest first.
-        span = cards.agg(F.min("landed_ts").alias("lo"), F.max("landed_ts").alias("hi")).first()
-        lo, width = span.lo.timestamp(), max((span.hi.timestamp() - span.lo.timestamp()) / batches, 1e-6)
-        slice_no = F.least(F.floor((F.unix_micros("landed_ts") / 1e6 - lo) / width) + 1, F.lit(batches))
-        sliced = materialize(cards.withColumn("_slice", slice_no))
-        for i in range(1, batches + 1):
-            merge_cards(spark, sliced.where(F.col("_slice") == i), target, i)
-    return read_current(spark, target)
+    """Merge the card rows that landed since the last run into the current table under ``root``, in ``batches`` slices of time.
+
+    Slices are noted down before they are merged and again afterwards.  A run that was stopped leaves slices that the next
+    one merges first, with the same bounds and number, so no row is merged twice or left out.
+    """
+    root = root or run_folder(spark, "current-listings")
+    cards, landed = listing_cards(spark, tables_dir), F.unix_micros("landed_ts")
+    planned, merged = ({r.batch_id: r for r in _slices(spark, f"{root}/{name}").collect()} for name in ("planned", "merged"))
+    reached = max((s.upto for s in planned.values()), default=-1 << 62)
+    low, high = cards.where(landed > reached).agg(F.min(landed), F.max(landed)).first()
+    if low is not None:
+        step = -(-(high - low + 1) // batches)
+        new = [(after, min(after + step, high), len(planned) + i) for i, after in enumerate(range(low - 1, high, step))]
+        rows = spark.createDataFrame(new, SLICE_TYPE)
+        replace_partitions(rows, f"{root}/planned", "batch_id")
+        planned |= {r.batch_id: r for r in rows.collect()}
+    for i in sorted(planned.keys() - merged.keys()):
+        merge_cards(spark, cards.where((landed > planned[i].after) & (landed <= planned[i].upto)), f"{root}/current", i)
+        replace_partitions(spark.createDataFrame([tuple(planned[i])], SLICE_TYPE), f"{root}/merged", "batch_id")
+    return read_current(spark, f"{root}/current")
+
+
+def _slices(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SLICE_TYPE).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SLICE_TYPE)
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -176,10 +185,9 @@ def publish_batch(spark: SparkSession, notices: DataFrame, cards: DataFrame, roo
                   batch_id: int) -> None:
     """Publish the snapshots a batch of notices announces; report skipped and malformed ones."""
     notices = materialize(notices)
-    if P.announced_snapshots(notices, cards).take(1):
-        P.publish(notices, cards, root)
-    _batch_report(P.skipped_notices(notices, cards), f"{root}/skipped", batch_id)
-    _batch_report(notice_quarantine(notices), f"{root}/quarantine", batch_id)
+    P.publish_snapshots(P.announced_snapshots(notices, cards), cards, root)
+    batch_report(P.skipped_notices(notices, cards), f"{root}/skipped", batch_id)
+    batch_report(notice_quarantine(notices), f"{root}/quarantine", batch_id)
 
 
 def stream_publish_rankings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -198,14 +206,12 @@ def stream_publish_rankings(spark: SparkSession, tables_dir: str, root: str | No
 def answer_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: int, k: int = 10) -> None:
     """Answer a batch of requests from what is published under ``root`` so far."""
     requests = materialize(requests)
-    _batch_report(requests.where(~valid_category()).agg(F.count(F.lit(1)).alias("n_invalid")),
+    batch_report(requests.where(~valid_category()).agg(F.count(F.lit(1)).alias("n_invalid")),
                   f"{root}/invalid", batch_id)
-    if not _exists(spark, P.dates_path(root)):
-        return
     top = P.read_published(spark, root).where(F.col("rank") <= k)
     dates = P.read_published_dates(spark, root)
     answers = P.answer_requests(requests, top, dates)
-    _batch_report(answers, f"{root}/answers", batch_id)
+    batch_report(answers, f"{root}/answers", batch_id)
 
 
 def stream_request_answers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -214,7 +220,7 @@ def stream_request_answers(spark: SparkSession, tables_dir: str, root: str | Non
     stream_publish_rankings(spark, tables_dir, root)
     requests = file_stream(spark, tables_dir, "category_requests", files_per_batch=1)
     run_available(requests, lambda df, i: answer_batch(spark, df, root, i), f"{root}/checkpoint-requests")
-    if not _exists(spark, f"{root}/answers"):
+    if not path_exists(spark, f"{root}/answers"):
         return spark.createDataFrame([], ANSWER_TYPE)
     return spark.read.schema(ANSWER_TYPE).parquet(f"{root}/answers").select(
         "request_id", "category", "snapshot_date", "rank", "name", "score")
@@ -222,7 +228,7 @@ def stream_request_answers(spark: SparkSession, tables_dir: str, root: str | Non
 
 def invalid_request_count(spark: SparkSession, root: str) -> int:
     """Invalid requests the answer stream has skipped so far."""
-    if not _exists(spark, f"{root}/invalid"):
+    if not path_exists(spark, f"{root}/invalid"):
         return 0
     return int(spark.read.parquet(f"{root}/invalid").agg(F.sum("n_invalid")).first()[0] or 0)
 
@@ -239,11 +245,14 @@ def crawl_batch(spark: SparkSession, triggers: DataFrame, pages: DataFrame, root
     naming the file is stored for the batch.
     """
     triggers = materialize(triggers)
+    # Times of crawls reach the scan, so a batch reads the pages of its own crawls and few others.
+    first, last = C.triggered_crawls(triggers).agg(F.min("crawl_ts"), F.max("crawl_ts")).first()
+    pages = pages.where(F.col("crawl_ts").between(F.lit(first), F.lit(last)))
     parsed = materialize(C.crawl_cards(triggers, pages))
     cards = C.snapshot_cards(parsed)
     chosen = cards.groupBy("snapshot_file").agg(F.max(F.struct("crawl_ts", "crawl_id")).alias("_c"))
     state = f"{root}/state"
-    if _exists(spark, state):
+    if path_exists(spark, state):
         # A batch that found nothing leaves a folder without files, which has no schema of its own.
         stored = spark.read.schema(STATE_TYPE).parquet(state).select("snapshot_file", F.struct("crawl_ts", "crawl_id").alias("_s"))
         chosen = chosen.join(stored, "snapshot_file", "left").where(
@@ -253,14 +262,14 @@ def crawl_batch(spark: SparkSession, triggers: DataFrame, pages: DataFrame, root
         (F.col("crawl_ts") == F.col("_c.crawl_ts")) & (F.col("crawl_id") == F.col("_c.crawl_id")))
     out = rows.select(*[c for c in C.SNAPSHOT_CARD_COLUMNS if c != "snapshot_file"],
                       S.spec_map("spec_rows").alias("specs"), "snapshot_file")
-    _replace(out, f"{root}/snapshots", "snapshot_file")
-    _replace(newer.select(F.col("_c.crawl_ts").alias("crawl_ts"), F.col("_c.crawl_id").alias("crawl_id"),
+    replace_partitions(out, f"{root}/snapshots", "snapshot_file")
+    replace_partitions(newer.select(F.col("_c.crawl_ts").alias("crawl_ts"), F.col("_c.crawl_id").alias("crawl_id"),
                           "snapshot_file"), state, "snapshot_file")
     # Notices are stored only after the snapshot write above has committed.
     notices = newer.select("snapshot_file", F.to_json(F.struct(F.col("snapshot_file").alias("fileName")))
                            .alias("body"))
-    _batch_report(notices, f"{root}/notices", batch_id)
-    _batch_report(C.failed_crawls(triggers, pages, parsed), f"{root}/failed", batch_id)
+    batch_report(notices, f"{root}/notices", batch_id)
+    batch_report(C.failed_crawls(triggers, pages, parsed), f"{root}/failed", batch_id)
 
 
 def stream_crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -269,7 +278,7 @@ def stream_crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | Non
     pages = shop_pages(spark, tables_dir)
     stream = file_stream(spark, tables_dir, "crawl_triggers", files_per_batch=1)
     run_available(stream, lambda df, i: crawl_batch(spark, df, pages, root, i), f"{root}/checkpoint")
-    if not _exists(spark, f"{root}/snapshots"):
+    if not path_exists(spark, f"{root}/snapshots"):
         return spark.createDataFrame([], SNAPSHOT_TYPE)
     return spark.read.schema(SNAPSHOT_TYPE).parquet(f"{root}/snapshots").select(*C.SNAPSHOT_CARD_COLUMNS, "specs")
 
