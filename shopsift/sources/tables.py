@@ -44,3 +44,7 @@ def snapshot_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_requests")
+
+
+def stock_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stock_cards")
