@@ -2,9 +2,10 @@
 
 Texts are cut into overlapping passages, weighted by TF-IDF over the
 benchmark's words.  A randomised singular value decomposition of the corpus
-passages and the benchmark gives a small latent space; passages near an item
-there are candidates.  The longest common subsequence of words, and whether the
-item's answer stands beside it, decide.
+passages and the benchmark gives a latent space of far fewer dimensions than the
+benchmark has items; passages near an item there are candidates.  The longest
+common subsequence of words, and whether the item's answer stands beside it,
+decide.  Items of a few words have no such context and are matched exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsift.llm.bytetext import span_hashes, text_bytes, text_slices, word_bounds, words_inside
+from shopsift.llm.bytetext import shingle_hashes, span_hashes, text_bytes, text_slices, word_bounds, words_inside
 from shopsift.llm.tables import corpus_table, stored
 
 #: Bytes of text whose passages are in the latent space at once.
@@ -27,6 +28,12 @@ SLICE = 1 << 20
 STEP = 20
 #: Words that are more frequent than this part of all steps say nothing about a passage.
 COMMON = 0.02
+#: Items of fewer words are matched exactly.
+SHORT = 5
+#: Dimensions of the latent space that the corpus gives, and the most that the items give.
+THEMES, DIMENSIONS = 32, 96
+#: Parts of items that passages are compared with at once.
+QUERIES = 4096
 LEAK_TYPE = "doc_id long, item_id long, cosine double, overlap double, answer_found boolean"
 
 
@@ -153,13 +160,14 @@ def corpus_themes(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int
     return found, total, gram
 
 
-def latent_space(texts: DataFrame, bench: Benchmark, themes: int = 32, seed: int = 11) -> LatentSpace:
+def latent_space(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int = 11) -> LatentSpace:
     """A randomised singular value decomposition of the passages of the corpus together with those of the items.
 
-    The items weigh more than the corpus, so that the space holds what tells them apart and not only common themes.
-    Their parts span it, because a passage is far from the whole of a long item.
+    Both give directions of their own, so that the space holds what tells the items apart and not only common themes.
+    The items give one for three of their parts, up to ``dimensions``; parts, because a passage is far from the whole of
+    a long item.
     """
-    frequency, total, gram = corpus_themes(texts, bench, themes, seed)
+    frequency, total, gram = corpus_themes(texts, bench, THEMES, seed)
     rare = math.log(total + 2)
     common = frequency > max(COMMON * total, 5)
     for part in (np.searchsorted(bench.vocabulary, part) for i in bench.items for part in parts_of(i)):
@@ -168,8 +176,14 @@ def latent_space(texts: DataFrame, bench: Benchmark, themes: int = 32, seed: int
             common[part] = False
     weight = np.where(common, 0, (rare - np.log(frequency + 1)).clip(1)).astype(np.float32)
     gram *= weight[:, None]
-    own = np.stack([np.bincount(np.searchsorted(bench.vocabulary, part), minlength=len(weight)) * weight for i in bench.items for part in parts_of(i)], 1)
-    both = np.hstack([0.1 * gram / np.maximum(np.linalg.norm(gram, axis=0), 1e-9), own / np.maximum(np.linalg.norm(own, axis=0), 1e-9)])
+    parts = [np.searchsorted(bench.vocabulary, part) for i in bench.items for part in parts_of(i)]
+    term, part = np.concatenate(parts), np.repeat(np.arange(len(parts)), [*map(len, parts)])
+    start = np.random.default_rng(seed + 1).normal(size=(len(weight), min(dimensions, -(-len(parts) // 3)))).astype(np.float32)
+    made = passage_sums(term, part, start * weight[:, None], len(parts)) / np.maximum(np.bincount(part, weight[term] ** 2), 1e-9)[:, None]
+    own = np.zeros_like(start)
+    np.add.at(own, term, made[part])
+    own *= weight[:, None]
+    both = np.hstack([x / np.maximum(np.linalg.norm(x, axis=0), 1e-9) for x in (gram, own)])
     axes, sizes, _ = np.linalg.svd(both, full_matrices=False)
     return LatentSpace(weight, rare, axes[:, sizes > 1e-3 * sizes[0]].astype(np.float32))
 
@@ -193,6 +207,14 @@ def holds(region: np.ndarray, phrase: np.ndarray) -> bool:
     return any(np.array_equal(region[i:i + len(phrase)], phrase) for i in at)
 
 
+def candidates(passages: np.ndarray, queries: np.ndarray, cosine: float) -> Iterator[tuple[int, int, float]]:
+    """Passages and queries that are near each other in the latent space."""
+    for low in range(0, queries.shape[1], QUERIES):
+        like = passages @ queries[:, low:low + QUERIES]
+        for p, q in zip(*np.nonzero(like >= cosine), strict=True):
+            yield int(p), low + int(q), float(like[p, q])
+
+
 def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: float, verbatim: float, reworded: float) -> DataFrame:
     """Documents of ``texts`` (doc_id, text) with the items that leaked into them."""
     size = len(bench.vocabulary)
@@ -201,7 +223,9 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
     for k, item in enumerate(bench.items):
         for part in parts_of(item):
             tfidf = np.bincount(np.searchsorted(bench.vocabulary, part), minlength=size) * space.weight
-            queries.append(tfidf @ space.axes / max(np.linalg.norm(tfidf), 1e-9))
+            latent = tfidf @ space.axes
+            # The space holds a part of the item alone; a passage that holds the whole item still gets their full cosine.
+            queries.append(latent * np.linalg.norm(tfidf) / max(latent @ latent, 1e-9))
             owners.append(k)
     queries, owners = np.array(queries, np.float32).T, np.array(owners)
     sets = [set(i.tolist()) for i in bench.items]
@@ -235,9 +259,9 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
                 keep = wanted[step]
                 made = passage_sums(term[keep], slot[step[keep]], scaled, int(wanted.sum()) + 1)
                 latent = made[slot[near]] + np.where(last[near], 0, 1)[:, None] * made[slot[near + 1]]
-                like = latent @ queries / np.sqrt(norm2[near])[:, None]
+                latent /= np.sqrt(norm2[near])[:, None]
                 best: dict[tuple[int, int], tuple] = {}
-                for p, q in zip(*np.nonzero(like >= cosine), strict=True):
+                for p, q, like in candidates(latent, queries, cosine):
                     own = int(np.searchsorted(steps, near[p], "right")) - 1
                     if best.get((text + own, int(owners[q])), (0,))[0] == 1:
                         continue
@@ -251,7 +275,7 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
                     answered = holds(region, answer)
                     if overlap >= verbatim or (overlap >= reworded and answered):
                         key = text + own, int(owners[q])
-                        best[key] = max(best.get(key, ()), (overlap, answered, float(like[p, q])))
+                        best[key] = max(best.get(key, ()), (overlap, answered, min(like, 1.0)))
                 rows += [(batch.column(0)[t].as_py(), bench.ids[k], c, o, a) for (t, k), (o, a, c) in best.items()]
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
             columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -261,52 +285,74 @@ def leaks_of(texts: DataFrame, bench: Benchmark, space: LatentSpace, cosine: flo
     return texts.select("doc_id", "text").mapInArrow(search, LEAK_TYPE)
 
 
-def read_items(benchmark: DataFrame, answer_share: float = 0.2, least: int = 5) -> Benchmark | None:
-    """The items of ``benchmark`` (item_id, text); those of fewer than ``least`` words are too short to tell and left out.
+def phrases_in(texts: DataFrame, ids: list[int], items: list[np.ndarray]) -> DataFrame:
+    """Documents of ``texts`` (doc_id, text) that hold all words of a short item one after another."""
+    named: dict[tuple[int, int], list[int]] = {}
+    for k, item in zip(ids, items, strict=True):
+        key = shingle_hashes(item, np.array([0, len(item)]), len(item))[0][0]
+        named.setdefault((len(item), int(key)), []).append(k)
+    keys = {n: np.array([key for size, key in named if size == n], np.uint64) for n in {n for n, _ in named}}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text, words, first in words_of(batch.column(1)):
+                for n, wanted in keys.items():
+                    grams, bounds = shingle_hashes(words, first, n)
+                    at = np.flatnonzero(np.isin(grams, wanted))
+                    owner = text + np.searchsorted(bounds, at, "right") - 1
+                    found.update((t, k) for t, key in zip(owner.tolist(), grams[at].tolist(), strict=True) for k in named[n, key])
+            rows = sorted(found)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([t for t, _ in rows], pa.int64())), pa.array([k for _, k in rows], pa.int64())], names=["doc_id", "item_id"])
+
+    found = texts.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long")
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("cosine"), F.lit(1.0).alias("overlap"), F.lit(True).alias("answer_found"))
+
 
-    The last fifth of an item's words is taken as its answer.  The benchmark is a fixed test set and small enough for one process.
+def read_items(benchmark: DataFrame) -> tuple[list[int], list[np.ndarray]]:
+    """Ids and words of the items of ``benchmark`` (item_id, text) that have words.
+
+    The benchmark is a fixed test set and small enough for one process.
     """
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct().orderBy("item_id", "text").collect()
     ids, items = [], []
     for low in range(0, len(rows), 10_000):
         part = rows[low:low + 10_000]
         for i, words, first in words_of(pa.array([r.text for r in part], pa.string())):
-            for k in range(len(first) - 1):
-                if first[k + 1] - first[k] >= least:
-                    ids.append(part[i + k].item_id)
-                    items.append(words[first[k]:first[k + 1]])
-    return Benchmark(ids, items, [i[-max(3, round(answer_share * len(i))):] for i in items]) if items else None
+            for k in np.flatnonzero(np.diff(first)):
+                ids.append(part[i + k].item_id)
+                items.append(words[first[k]:first[k + 1]])
+    return ids, items
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.2, verbatim: float = 0.75, reworded: float = 0.5, at_once: int = 240) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.2, verbatim: float = 0.75, reworded: float = 0.5, answer: float = 0.2,
+               dimensions: int = DIMENSIONS) -> DataFrame:
     """Which documents of ``docs`` (doc_id, text) hold which items of ``benchmark`` (item_id, text).
 
-    Every document is compared with every item.  The parts of items in one latent space are up to ``at_once``, or those
-    of a single longer item.  A candidate passage leaks the
-    item if ``verbatim`` of the item's words stand there in order, or ``reworded`` of them together with the answer.
+    Every document is compared with every item.  A candidate passage leaks the item if ``verbatim`` of the item's words
+    stand there in order, or ``reworded`` of them together with the answer, which is the last part ``answer`` of the
+    item.  An item of fewer than five words leaks where all of them stand one after another.
+
     Returns doc_id, item_id, the best ``cosine``, ``overlap`` and ``answer_found``.  Null and empty texts leak nothing,
     repeated rows are reported each.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    bench = read_items(benchmark)
+    items = [*zip(*read_items(benchmark), strict=True)]
     found = texts.sparkSession.createDataFrame([], LEAK_TYPE)
-    bounds, held = [0], 0
-    for k, item in enumerate(bench.items if bench else []):
-        held += len(parts_of(item))
-        if held > at_once and k > bounds[-1]:
-            bounds.append(k)
-            held = len(parts_of(item))
-    for low, high in zip(bounds, [*bounds[1:], len(bench.ids)] if bench else [], strict=False):
-        part = slice(low, high)
-        some = Benchmark(bench.ids[part], bench.items[part], bench.answers[part])
-        found = found.union(leaks_of(texts, some, latent_space(texts, some), cosine, verbatim, reworded))
+    short, long = ([i for i in items if (len(i[1]) < SHORT) == few] for few in (True, False))
+    if short:
+        found = found.union(phrases_in(texts, *map(list, zip(*short, strict=True))))
+    if long:
+        bench = Benchmark(*map(list, zip(*long, strict=True)), [i[-max(3, round(answer * len(i))):] for _, i in long])
+        found = found.union(leaks_of(texts, bench, latent_space(texts, bench, dimensions), cosine, verbatim, reworded))
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` into which no item of ``benchmark`` leaked; a row without an id cannot be named and stays."""
-    leaked = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).where("leaked_id is not null").distinct(), "leaked_ids")
-    return docs.join(leaked, F.col("doc_id").cast("long") == F.col("leaked_id"), "left_anti")
+    leaked = stored(find_leaks(docs, benchmark).select("doc_id").where("doc_id is not null").distinct(), "leaked_ids")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,16 +48,34 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     docs = [(i, prose(i, 150)) for i in range(200)]
     docs += [(500, prose(1, 33) + " " + items[0][1].upper() + ". " + prose(2, 60)), (501, items[1][1]), (502, prose(3, 47) + " " + " ".join(reworded) + " " + prose(4, 9)),
              (503, prose(5, 3000) + "\n" + items[2][1]), (504, None), (505, ""), (501, items[1][1])]
-    frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int").repartition(4)
+    docs += [(506, f"{prose(6, 70)} Too\n short, {prose(7, 70)}"), (507, "short too short"), (508, "too"), (509, "too very short")]
+    frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, leaked_id int").repartition(4)
     benchmark = spark.createDataFrame([*items, (99, None), (98, ""), (97, "too short")], "item_id long, text string")
-    found = find_leaks(frame, benchmark, at_once=7).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(500, 0), (501, 1), (501, 1), (502, 3), (503, 2)]
+    found = find_leaks(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(500, 0), (501, 1), (501, 1), (502, 3), (503, 2), (506, 97), (507, 97)]
     assert next(r for r in found if r.doc_id == 502).answer_found
     kept = drop_leaks(frame, benchmark)
-    assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [*range(200), 504, 505]
+    assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [*range(200), 504, 505, 508, 509]
     assert find_leaks(frame.limit(0), benchmark).count() == find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_rewording_with_related_words_is_found(spark):
+    # Made-up trades, whose words stand together throughout the corpus, among words that all texts hold.
+    rng = random.Random(5)
+    trades, common = [[f"trade{t}word{k}" for k in range(24)] for t in range(40)], [f"common{k}" for k in range(12)]
+    docs = []
+    for i in range(3000):
+        words = rng.sample(trades[i % 40], 12) + common
+        rng.shuffle(words)
+        docs.append((i, " ".join(words)))
+    phrase = lambda words: " ".join([x for pair in zip(words, common, strict=False) for x in pair][:18] + words[9:] + common[9:])
+    items = [(t, phrase(trades[t][:12])) for t in range(40)] + [(100 + t, " ".join(trades[t][12:])) for t in range(40)]
+    # No rare word of the item is left, only related ones, in an order that no item has.
+    docs.append((9000, phrase(trades[3][:11:-1])))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame(items, "item_id long, text string"), answer=0.1)
+    assert [(r.doc_id, r.item_id, r.overlap, r.answer_found) for r in found.collect()] == [(9000, 3, 0.5, True)]
+
+
 def test_long_items_are_found(spark):
     rng = random.Random(3)
     draw = lambda n: " ".join(f"w{int(rng.paretovariate(0.4)) % 50_000}" for _ in range(n))
