@@ -119,6 +119,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.T
 
 def repeated_spans(texts: DataFrame, length: int, short: int) -> DataFrame:
     """Runs of positions in ``texts`` (doc, twin, text) whose ``length`` bytes also start earlier: doc, twin, start, size."""
+    # A run has fewer positions than a string has bytes.
+    step_type = np.min_scalar_type(length)
+
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
@@ -164,7 +167,7 @@ def repeated_spans(texts: DataFrame, length: int, short: int) -> DataFrame:
                     part = (own >> np.uint64(20)) % np.uint64(parts) if parts > 1 else np.zeros(size, np.uint64)
                     for p in np.unique(part):
                         at = np.flatnonzero(part == p)
-                        rows.append((ask["rank"], int(p), doc, twin, start, at.astype(np.uint8).tobytes(), own[at].tobytes()))
+                        rows.append((ask["rank"], int(p), doc, twin, start, at.astype(step_type).tobytes(), own[at].tobytes()))
                 if len(rows) > 20_000:
                     yield places(rows)
                     rows = []
@@ -179,8 +182,8 @@ def repeated_spans(texts: DataFrame, length: int, short: int) -> DataFrame:
         for table in _whole_groups(batches, 2):
             full = np.frombuffer(b"".join(table["ranks"].to_pylist()), np.uint64)
             steps = table["steps"].to_pylist()
-            row = np.repeat(np.arange(len(steps)), [len(s) for s in steps])
-            step = np.frombuffer(b"".join(steps), np.uint8).astype(np.int64)
+            row = np.repeat(np.arange(len(steps)), [len(s) // step_type.itemsize for s in steps])
+            step = np.frombuffer(b"".join(steps), step_type).astype(np.int64)
             order = np.argsort(full, kind="stable")
             again = np.zeros(len(full), bool)
             again[order] = ~_first_of(full[order])

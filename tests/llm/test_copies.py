@@ -72,6 +72,13 @@ def test_repeated_strings_match_brute_force(spark, seed):
     assert sorted(map(tuple, remove_repeats(frame(spark, rows)).collect())) == without_repeats(rows, 100)
 
 
+def test_long_repeated_strings_match_brute_force(spark):
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abc ", k=3000))
+    rows = [(i, "".join(rng.choices("abc ", k=300)) + passage[rng.randint(0, 900):rng.randint(1200, 3000)]) for i in range(30)]
+    assert sorted(map(tuple, remove_repeats(frame(spark, rows), length=400).collect())) == without_repeats(rows, 400)
+
+
 def components_of(rows):
     sets = {}
     for d, t in rows:
