@@ -23,8 +23,10 @@ MOST_TASKS = 20_000
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The store of a path as Spark lists it, such as ``file:/data/x`` or ``s3://bucket/x``, and the path in it."""
+    """The store of a path as Spark lists it, such as ``file:/data/x`` or ``s3a://bucket/x``, and the path in it."""
     scheme, _, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        path = f"s3:{rest}"
     return (fs.LocalFileSystem(), "/" + rest.lstrip("/")) if scheme == "file" else fs.FileSystem.from_uri(path)
 
 

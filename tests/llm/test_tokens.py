@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from shopsift.llm.bytetext import text_bytes
 from shopsift.llm.encoding import TextEncoder, tokenizer_json
-from shopsift.llm.token_counts import document_token_counts
+from shopsift.llm.token_counts import document_token_counts, file_system
 from shopsift.llm.token_shards import read_shards, shard_matrix, token_output
 from shopsift.llm.wavelet import WaveletMatrix
 
@@ -85,3 +85,10 @@ def test_flat_files_are_counted_across_blocks(spark, tmp_path):
     (tmp_path / "c.bin").write_bytes(b"")
     got = document_token_counts(spark, str(tmp_path), 9, id_bytes=2, block_ids=16).collect()
     assert sorted((r.path.rpartition("/")[2], r.document, r.start, r.n_tokens, r.closed) for r in got) == want
+
+
+def test_paths_of_object_stores_are_read_as_spark_names_them():
+    assert file_system("file:/data/x.bin")[1] == "/data/x.bin"
+    for scheme in ("s3", "s3a", "s3n"):
+        store, name = file_system(f"{scheme}://bucket/tokens/x.bin?region=eu-west-1")
+        assert (store.type_name, name) == ("s3", "bucket/tokens/x.bin")
