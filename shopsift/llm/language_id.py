@@ -141,8 +141,8 @@ def train(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int
     return LanguageModel(languages, weights, bias, temperature, float(p.max(1)[order][good[-1]]) if len(good) else 1.0)
 
 
-def labelled_sample(docs: DataFrame, rows: int, characters: int) -> tuple[list[str], list[str]]:
-    """About ``rows`` training texts a language, chosen by a hash of the text, each as its first ``characters``."""
+def labelled_sample(docs: DataFrame, rows: int) -> tuple[list[str], list[str]]:
+    """About ``rows`` whole training texts a language, chosen by a hash of the text."""
     known = docs.where("lang is not null and text is not null")
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
@@ -151,9 +151,9 @@ def labelled_sample(docs: DataFrame, rows: int, characters: int) -> tuple[list[s
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, rows / n)).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(place < share).select("lang", F.substring("text", 1, characters).alias("excerpt")).orderBy("excerpt", "lang").collect()
+    sample = known.where(place < share).select("lang", "text").orderBy("text", "lang").collect()
     mixed = np.random.default_rng(3).permutation(len(sample))
-    return [sample[i].excerpt for i in mixed], [sample[i].lang for i in mixed]
+    return [sample[i].text for i in mixed], [sample[i].lang for i in mixed]
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
@@ -186,8 +186,8 @@ def fold(column: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def document_languages(spark: SparkSession, tables_dir: str, rows: int = 1500, characters: int = 3000) -> DataFrame:
+def document_languages(spark: SparkSession, tables_dir: str, rows: int = 1500) -> DataFrame:
     """The language of every document, learned from up to ``rows`` texts a language outside the held-out fifth."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", (fold("doc_id", 5) == 0).alias("held_out"))
-    texts, labels = labelled_sample(docs.where(~F.col("held_out")), rows, characters)
+    texts, labels = labelled_sample(docs.where(~F.col("held_out")), rows)
     return identify(docs, train(texts, labels) if texts else None, ["doc_id", "held_out"])

@@ -3,8 +3,8 @@
 Labelled texts give the lexicon: words, and stems of word families, that toxic
 texts hold far more often than others.  The lexicon's trie is intersected with
 Levenshtein automata of distance one into a single deterministic automaton,
-which numpy runs over all words of a batch side by side.  Around each hit a
-window of bytes tells a quoted term from one that is used.
+which numpy runs over all words of a batch side by side.  The quotations of each
+text with hits tell a quoted term from one that is used.
 """
 
 from __future__ import annotations
@@ -19,15 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from shopsift.llm.bytetext import shingle_hashes, span_hashes, text_bytes, text_slices, word_bounds, words_inside
+from shopsift.llm.bytetext import LETTER, shingle_hashes, span_hashes, text_bytes, text_slices, word_bounds, words_inside
 from shopsift.llm.language_id import fold
 from shopsift.llm.tables import corpus_table
 
 WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST, SHORTEST_FORGIVEN = 4, 12, 5
-WINDOW = 60
 EXACT, MISSPELT = 1, 2
 #: Weights of the bias, the used, misspelt and quoted terms and the used terms' density before any label is seen, and how firmly they hold.
 PRIOR, FIRMNESS = np.array([-4.0, 2.0, 1.5, 0.5, 0.5]), np.array([0.01, 0.3, 1.0, 2.0, 0.3])
@@ -173,16 +171,36 @@ class TermAutomaton:
         return found[order], states[order]
 
 
-QUOTES = re.compile("[\"“”„«»]|(?<!\\w)'|'(?!\\w)")
+#: Quotation marks with those that close what they open.
+CLOSING = {a.encode(): [b.encode() for b in ends] for a, ends in {'"': '"', "'": "'", "“": "”", "„": "“”", "«": "»", "»": "«"}.items()}
+MARKS = re.compile(b"|".join([b"\n", *CLOSING, "”".encode()]))
 
 
-def is_quoted(before: bytes, after: bytes) -> bool:
-    """Whether a quotation opens in the window before a term and ends after it.
+def quotations(text: bytes) -> np.ndarray:
+    """Start and end of every quotation in ``text``, however long; none reaches over the end of a line.
 
-    A quotation is open when the window's text before the term, within its line, holds an odd number of quotation marks.
+    A straight mark opens a quotation unless a letter or a digit stands before it, and an apostrophe inside a word is no mark.
     """
-    before, after = (x.decode(errors="ignore") for x in (before.rpartition(b"\n")[2], after.partition(b"\n")[0]))
-    return len(QUOTES.findall(before)) % 2 == 1 and QUOTES.search(after) is not None
+    spans, opened = [], {}
+    for m in MARKS.finditer(text):
+        mark, at = m[0], m.start()
+        follows = text[m.end():m.end() + 1]
+        if mark == b"\n":
+            opened.clear()
+        elif mark in opened and not (mark == b"'" and follows and LETTER[follows[0]]):
+            start = opened[mark]
+            spans.append((start, at))
+            opened = {close: k for close, k in opened.items() if k < start}
+        elif mark in CLOSING and follows.strip() and not (len(mark) == 1 and at and LETTER[text[at - 1]]):
+            for close in CLOSING[mark]:
+                opened.setdefault(close, at)
+    return np.array(sorted(spans), np.int64).reshape(-1, 2)
+
+
+def is_inside(places: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Which places lie inside any of ``spans``, which are in order of their starts."""
+    before = np.searchsorted(spans[:, 0], places)
+    return (before > 0) & (np.maximum.accumulate(np.append(-1, spans[:, 1]))[before] > places)
 
 
 @dataclass
@@ -203,10 +221,10 @@ class ToxicityModel:
         hashes[odd] = span_hashes(data, starts[odd], ends[odd], fold_case=True)
         weight[odd & np.isin(hashes, self.innocent)] = 0
         column = np.where(odd, 1, 0)
-        for i in np.flatnonzero(weight):
-            low, high = offsets[owner[i]], offsets[owner[i] + 1]
-            if is_quoted(data[max(low, starts[i] - WINDOW):starts[i]].tobytes(), data[ends[i]:min(high, ends[i] + WINDOW)].tobytes()):
-                column[i] = 2
+        heavy = np.flatnonzero(weight)
+        for own in np.split(heavy, np.flatnonzero(np.diff(owner[heavy])) + 1) if len(heavy) else ():
+            low, high = offsets[owner[own[0]]], offsets[owner[own[0]] + 1]
+            column[own[is_inside(starts[own] - low, quotations(data[low:high].tobytes()))]] = 2
         sums = np.zeros((len(offsets) - 1, 3))
         np.add.at(sums, (owner, column), weight)
         return sums, np.stack([hashes[odd], owner[odd].astype(np.uint64)])
@@ -251,8 +269,8 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     return model
 
 
-def train_on(docs: DataFrame, labels: DataFrame, rows: int = 4000, characters: int = 20_000) -> ToxicityModel | None:
-    """A model from up to ``rows`` labelled texts of each class, chosen by a hash of their ids; None without toxic labels.
+def train_on(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> ToxicityModel | None:
+    """A model from about ``rows`` whole labelled texts of each class, chosen by a hash of their ids; None without toxic labels.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic; null ids, labels and texts teach nothing.
     """
@@ -260,10 +278,9 @@ def train_on(docs: DataFrame, labels: DataFrame, rows: int = 4000, characters: i
     counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not counts.get(True):
         return None
-    chosen = (labels.withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("place") <= rows).select("doc_id", "toxic"))
-    sample = (docs.where("text is not null").select("doc_id", F.substring("text", 1, characters).alias("text"))
-              .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chosen = labels.where(place < F.when(F.col("toxic"), rows / counts[True]).otherwise(rows / counts.get(False, 1)))
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
     if not any(r.toxic for r in sample):
         return None
     return train([r.text for r in sample], np.array([r.toxic for r in sample]), counts[True] / sum(counts.values()))

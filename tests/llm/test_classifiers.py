@@ -50,6 +50,27 @@ def test_toxicity_forgives_one_error_and_spares_quotations(spark, toxicity_model
     assert got[6].score < got[1].score
 
 
+def test_terms_in_long_quotations_are_quoted(spark, toxicity_model):
+    said = "dalor bemip " * 40
+    rows = [(1, f"{said}«{said}you blockhead {said}nitwit {said}» kotan"), (2, f'kotan said, "{said}blockhead {said}" dalor'), (3, f"5' kotan 6' {said}blockhead kotan's {said}"),
+            (4, f'"{said}\nblockhead" kotan'), (5, f"'{said}don't nitwit {said}' dalor")]
+    got = {r.doc_id: r for r in toxicity.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), toxicity_model, ["doc_id"]).collect()}
+    assert [i for i in got if got[i].quoted > 0 and got[i].used == 0] == [1, 2, 5]
+    assert [i for i in got if got[i].used > 0 and got[i].quoted == 0] == [3, 4]
+
+
+def test_words_late_in_long_texts_teach(spark):
+    # Insults invented for the test, behind more than 20,000 letters of plain text.
+    words = np.array([f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lor", "mip", "tan")])
+    rng = np.random.default_rng(4)
+    docs = spark.createDataFrame([(i, f"{' '.join(rng.choice(words, 4000))} {'you blockhead' if i < 20 else 'dalor'}") for i in range(60)], "doc_id long, text string")
+    model = toxicity.train_on(docs, docs.selectExpr("doc_id", "int(doc_id < 20) as toxic"))
+    assert toxicity.score_texts(spark.createDataFrame([(1, "you blockhead")], "doc_id long, text string"), model, ["doc_id"]).first().used > 0
+    late = spark.createDataFrame([(f"{'12 34 ' * 800}{w}", lang) for w, lang in (("the cat and the dog", "en"), ("der Hund und die Katze", "de")) for _ in range(6)], "text string, lang string")
+    texts, labels = language_id.labelled_sample(late, 100)
+    assert {(t[-3:], lang) for t, lang in zip(texts, labels, strict=True)} == {("dog", "en"), ("tze", "de")}
+
+
 def test_rare_toxic_terms_are_learned(spark):
     # Insults and plain sentences invented for the test: 400 insults, each in six of 2400 toxic texts.
     rng = np.random.default_rng(2)
