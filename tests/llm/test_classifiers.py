@@ -132,3 +132,21 @@ def test_wrapped_notices_are_named(spark, sf0001):
     docs = spark.createDataFrame([(k, f"some words here\n\n{h}\n\nimport os") for k, h in enumerate(headers.values())], "doc_id long, text string")
     found = licences.find_licences(docs, licences.train(spark, corpus, plain_documents=100)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown") == [(k, 2, family) for k, family in enumerate(headers)]
+
+
+def test_stricter_licences_keep_their_names(spark, sf0001):
+    corpus = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    notices = {
+        "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "cc-by-nc-nd": "Licensed under CC BY-NC-ND 4.0.",
+        "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "gpl": "This program is free software: you can redistribute it and/or modify it\nunder the\nterms of the\nGNU General\nPublic License\nas published by the\nFree Software\nFoundation",
+        "unknown": "Licensed under the Eclipse Public License, version 1.0.",
+    }
+    model = licences.train(spark, corpus, plain_documents=100)
+    docs = spark.createDataFrame([(k, f"some words here\n\n{text}\n\nmore") for k, text in enumerate(notices.values())] * 2, "doc_id long, text string")
+    found = licences.find_licences(docs, model).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == sorted([*enumerate(notices)] * 2)
+    assert 0.5 <= model.least < 1
