@@ -19,7 +19,6 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopsift.llm.tables import corpus_table, stored
 
@@ -136,6 +135,9 @@ ALIKE = 0.6
 #: Words that any text holds; they tell nothing of a notice while a template has others.
 PLAIN = set("a all and any are by can for in is it may not of on or that the this to under use with without work you".split())
 
+#: Words of which a notice of an unknown licence holds one.
+LICENCE_WORDS = "agreement copyleft copyright copyrighted eula licence licenced licences license licensed licenses licensing permission permitted rights terms".split()
+
 
 def word_list(text: Column) -> Column:
     """Lower-case words of letters and digits; versions such as 2.0 stay whole."""
@@ -170,25 +172,26 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def telling_words(alike: float) -> list[str]:
-    """Words of which every text has one that holds the part ``alike`` of a template's words."""
+    """Words of which every text has two that holds the part ``alike`` of a template's words."""
     out = set()
     for text in (t for texts in TEMPLATES.values() for t in texts):
         words = sorted(set(re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())), key=lambda w: (w in PLAIN, -len(w), w))
-        out.update(words[:int((1 - alike) * len(words) + 1e-9) + 1])
+        out.update(words[:int((1 - alike) * len(words) + 1e-9) + 2])
     return sorted(out)
 
 
 def runs_of_lines(docs: DataFrame, alike: float) -> DataFrame:
     """Lines of ``docs`` (row, doc_id, text) that hold a word, and runs of them that may hold a wrapped notice.
 
-    Runs are up to four neighbouring lines, and longer blocks as they stand between lines without a word.
+    Runs are up to four neighbouring lines, and longer blocks as they stand between lines without a word.  Those without
+    the words that any notice has are left out.
     ``at`` counts the document's lines with words before the run, ``length`` is the number of its lines.
     """
-    telling = F.array(*map(F.lit, telling_words(alike)))
+    telling = F.array(*map(F.lit, sorted({*telling_words(alike), *LICENCE_WORDS})))
     split = F.transform(F.split("text", r"\R"), lambda line, k: F.struct(k.alias("paragraph"), line.alias("line"), word_list(line).alias("words")))
     lines = docs.select("row", "doc_id", F.explode(F.array(split)).alias("lines"))
     lines = lines.select("row", "doc_id", F.explode(F.array(F.filter("lines", lambda x: F.size(x["words"]) > 0))).alias("lines"))
-    told = F.transform("lines", lambda x: F.arrays_overlap(x["words"], telling))
+    told = F.transform("lines", lambda x: F.array_intersect(x["words"], telling))
     lines = lines.where(F.size("lines") > 0).select("row", "doc_id", "lines", F.explode(F.array(told)).alias("told"))
 
     def run(at: Column, length: Column) -> Column:
@@ -196,17 +199,18 @@ def runs_of_lines(docs: DataFrame, alike: float) -> DataFrame:
         return F.struct(at.alias("at"), length.alias("length"), F.get("lines", at)["paragraph"].alias("paragraph"),
                         F.array_join(F.transform(own, lambda x: x["line"]), "\n").alias("line"), F.flatten(F.transform(own, lambda x: x["words"])).alias("words"))
 
+    def tells(at: Column, length: Column | int) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.slice("told", at + 1, length)))) > 1
+
     def runs(length: int) -> Column:
-        places = F.sequence(F.lit(0), F.size("lines") - 1)
-        if length > 1:
-            places = F.filter(places, lambda at: (at + length <= F.size("lines")) & F.exists(F.slice("told", at + 1, length), lambda x: x))
+        places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: (at + length <= F.size("lines")) & (tells(at, length) if length > 1 else F.size(F.get("told", at)) > 0))
         return F.transform(places, lambda at: run(at, F.lit(length)))
 
     # A block opens behind each gap in the numbers of the lines.
     opens = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: (at == 0) | (F.get("lines", at)["paragraph"] > F.get("lines", at - 1)["paragraph"] + 1))
     lines = lines.select("*", F.explode(F.array(opens)).alias("opens"))
     blocks = F.zip_with("opens", F.concat(F.slice("opens", 2, F.size("opens")), F.array(F.size("lines"))), lambda at, end: F.struct(at.alias("at"), (end - at).alias("length")))
-    long = F.filter(blocks, lambda b: (b["length"] > WRAPPED) & F.exists(F.slice("told", b["at"] + 1, b["length"]), lambda x: x))
+    long = F.filter(blocks, lambda b: (b["length"] > WRAPPED) & tells(b["at"], b["length"]))
     found = F.concat(*map(runs, range(1, WRAPPED + 1)), F.transform(long, lambda b: run(b["at"], b["length"])))
     return lines.select("row", "doc_id", F.explode(found).alias("run")).select("row", "doc_id", "run.*")
 
@@ -267,8 +271,8 @@ def train(spark: SparkSession, docs: DataFrame, plain_documents: int = 500) -> L
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     plain = (paragraphs(some).where(~F.lower("line").rlike("licen[cs]|copyright|rights|permi|public domain|spdx"))
              .select(F.lit(0.0).alias("label"), "words").orderBy(F.xxhash64("words")).limit(20 * plain_documents))
-    rows = stored(notices(spark).union(plain).withColumn("size", F.count("*").over(Window.partitionBy("label"))), "licence_notices")
-    weighted = hashed(rows).withColumn("weight", 1000 / F.col("size"))
+    rows = stored(notices(spark).union(plain), "licence_notices")
+    weighted = hashed(rows.join(F.broadcast(rows.groupBy("label").agg((1000 / F.count("*")).alias("weight"))), "label"))
     classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight", standardization=False).fit(weighted.coalesce(1))
     return LicenceModel(classifier, fitted_least(spark, classifier))
 
