@@ -1,11 +1,13 @@
 """Product cards out of one listing page's HTML.
 
-Pages are parsed the way a browser repairs them: void elements never hold
+Pages are read the way a browser repairs them: void elements never hold
 children, an unclosed ``td``/``th``/``tr``/``li``/``p`` is closed by the next
 sibling of its kind, a ``tr`` directly under ``table`` gets an implied
-``tbody``, stray end tags are ignored and script text is not markup.  Cards
-are then read with descendant class/tag selectors, all of whose parts match
-inside the card.
+``tbody``, stray end tags are ignored and script text is not markup.
+
+No tree is built.  One pass over the tags keeps the open elements, and with each
+of them how far the selectors of the card fields have matched on the way down to
+it.  Text is kept only where a selector has matched in full.
 
 This is the per-page helper of the extraction job; Spark hands it pages in
 Arrow batches and does all the grouping and joining.
@@ -13,19 +15,25 @@ Arrow batches and does all the grouping and joining.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
+import re
+from functools import lru_cache
+from html import unescape
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                        "param", "source", "track", "wbr"})
 
-# Selectors of the card fields, as the shop's listing markup lays them out.
 CARD_CLASS = "product-item"
-IMAGE_SELECTOR = ".product-img a img"
-NAME_SELECTOR = ".product-info .product-title a"
-OLD_PRICE_SELECTOR = ".product-info .product-price .price-top .old-price"
-CURRENT_PRICE_SELECTOR = ".product-info .product-price .price-bottom .item-price"
-SPEC_ROW_SELECTOR = ".product-info .product-promotion table tbody tr"
+#: Selectors of the card fields, as the shop's listing markup lays them out.  Every part matches below the card and below the part before it.
+SELECTORS = (
+    ".product-img a img",
+    ".product-info .product-title a",
+    ".product-info .product-price .price-top .old-price",
+    ".product-info .product-price .price-bottom .item-price",
+    ".product-info .product-promotion table tbody tr",
+)
+IMAGE, NAME, OLD_PRICE, CURRENT_PRICE, SPEC_ROW = range(len(SELECTORS))
+_PARTS = tuple(tuple(s.split()) for s in SELECTORS)
+_START = (0,) * len(SELECTORS)
 
 _TABLE_SECTIONS = ("tbody", "thead", "tfoot")
 _TABLE_PARTS = frozenset({"table", "caption", "tr", "td", "th", *_TABLE_SECTIONS})
@@ -33,154 +41,108 @@ _BLOCK_CLOSES_P = frozenset({
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1",
     "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section",
     "table", "ul"})
+#: Start tags that close an open element of these kinds, unless one of the others is nearer.
+_CLOSES = {"td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "tr": (("tr",), ("table",)),
+           **dict.fromkeys(_TABLE_SECTIONS, (_TABLE_SECTIONS, ("table",))), "li": (("li",), ("ul", "ol")),
+           "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "option": (("option",), ("select",))}
+_P_SCOPE = ("button", "table", "td", "th")
 
-
-class Element:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
-
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None):
-        self.tag = tag
-        self.attrs = attrs
-        self.classes = frozenset((attrs.get("class") or "").split())
-        self.children: list[Element | str] = []
-        self.parent = parent
-
-    def iter(self) -> Iterator[Element]:
-        """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
-
-    def text(self) -> str:
-        parts: list[str] = []
-        stack: list[Element | str] = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                parts.append(node)
-            else:
-                stack.extend(reversed(node.children))
-        return "".join(parts)
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.stack = [self.root]
-
-    @property
-    def current(self) -> Element:
-        return self.stack[-1]
-
-    def _close_open(self, tags: tuple[str, ...] | frozenset[str], scope: tuple[str, ...]) -> None:
-        """Close the innermost open element among ``tags`` unless a ``scope`` element is nearer."""
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag in tags:
-                del self.stack[i:]
-                return
-            if tag in scope:
-                return
-
-    def _open(self, tag: str, attrs: dict[str, str]) -> None:
-        node = Element(tag, attrs, self.current)
-        self.current.children.append(node)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_starttag(self, tag, attrs):
-        values: dict[str, str] = {}
-        for k, v in attrs:
-            values.setdefault(k, "" if v is None else v)
-        if tag in ("td", "th"):
-            self._close_open(("td", "th"), ("table", "tr"))
-            if self.current.tag == "table":
-                self._open("tbody", {})
-            if self.current.tag in _TABLE_SECTIONS:
-                self._open("tr", {})
-        elif tag == "tr":
-            self._close_open(("tr",), ("table",))
-            if self.current.tag == "table":
-                self._open("tbody", {})
-        elif tag in _TABLE_SECTIONS:
-            self._close_open(_TABLE_SECTIONS, ("table",))
-        elif tag == "li":
-            self._close_open(("li",), ("ul", "ol"))
-        elif tag in ("dt", "dd"):
-            self._close_open(("dt", "dd"), ("dl",))
-        elif tag == "option":
-            self._close_open(("option",), ("select",))
-        if tag in _BLOCK_CLOSES_P:
-            self._close_open(("p",), ("button", "table", "td", "th"))
-        self._open(tag, values)
-
-    def handle_startendtag(self, tag, attrs):
-        # A browser ignores the self-closing slash on non-void elements.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if tag in VOID_TAGS:
-            return
-        # Inside a table cell, only end tags of table parts reach what was opened before the cell.
-        barrier = ("table",) if tag in _TABLE_PARTS else ("td", "th", "caption", "table")
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-            if self.stack[i].tag in barrier:
-                return
-
-    def handle_data(self, data):
-        if data:
-            self.current.children.append(data)
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(?!["'])([^\s>]*+)))?+"""
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_MARKUP = re.compile(rf"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{re.sub(r'[(](?![?])', '(?:', _ATTRIBUTE)})*+)>|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>)", re.S)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style")}
 
 
-def parse(html: str) -> Element:
-    """The repaired element tree of a page (root is a ``#document`` node)."""
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root
+def _attribute(attributes: str, name: str) -> str | None:
+    """The value of the first attribute called ``name``; '' if it has none."""
+    for m in _ATTRIBUTES.finditer(attributes):
+        if m[1].lower() == name:
+            return unescape(m[2] or m[3] or m[4] or "")
+    return None
 
 
-def _compile(selector: str) -> list[tuple[str | None, str | None]]:
-    parts = []
-    for token in selector.split():
-        if token.startswith("."):
-            parts.append((None, token[1:]))
-        else:
-            parts.append((token.lower(), None))
-    return parts
+@lru_cache(maxsize=1 << 14)
+def _step(reached: tuple[int, ...], tag: str, classes: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """How many parts of each selector have matched at an element whose parent had ``reached``, and the selectors that match it."""
+    named = {tag, *("." + c for c in classes.split())}
+    hit = [parts[n] in named for parts, n in zip(_PARTS, reached, strict=True)]
+    full = tuple(k for k, h in enumerate(hit) if h and reached[k] + 1 == len(_PARTS[k]))
+    return tuple(n + (h and k not in full) for k, (n, h) in enumerate(zip(reached, hit, strict=True))), full
 
 
-def _matches(node: Element, part: tuple[str | None, str | None]) -> bool:
-    tag, cls = part
-    return (tag is None or node.tag == tag) and (cls is None or cls in node.classes)
-
-
-def _matches_chain(node: Element, parts: list[tuple[str | None, str | None]], scope: Element) -> bool:
-    if not _matches(node, parts[-1]):
-        return False
-    i = len(parts) - 2
-    anc = node.parent
-    while i >= 0 and anc is not None and anc is not scope:
-        if _matches(anc, parts[i]):
-            i -= 1
-        anc = anc.parent
-    return i < 0
+class _OpenElements:
+    """The elements open at a place of the page, the cards around them, and the texts being collected there."""
 
+    def __init__(self) -> None:
+        self.tags = ["#document"]
+        #: For each element, the cards it lies in with what their selectors have reached.
+        self.inside: list[tuple] = [()]
+        #: For each element, the number of texts collected outside it.
+        self.outer = [0]
+        self.texts: list[list[str]] = []
+        self.cards: list[list[list]] = []
+
+    def cut(self, at: int) -> None:
+        del self.texts[self.outer[at]:], self.tags[at:], self.inside[at:], self.outer[at:]
+
+    def close(self, kinds: tuple[str, ...], scope: tuple[str, ...]) -> None:
+        """Close the innermost open element among ``kinds`` unless a ``scope`` element is nearer."""
+        tags = self.tags
+        for i in range(len(tags) - 1, 0, -1):
+            if tags[i] in kinds:
+                self.cut(i)
+                return
+            if tags[i] in scope:
+                return
 
-def select(scope: Element, selector: str) -> list[Element]:
-    """Descendants of ``scope`` matching a chain of ``.class``/``tag`` selectors, each below the one before and below ``scope``."""
-    parts = _compile(selector)
-    return [n for n in scope.iter() if _matches_chain(n, parts, scope)]
+    def open(self, tag: str, attributes: str = "") -> None:
+        inside, outer = self.inside[-1], len(self.texts)
+        if inside or CARD_CLASS in attributes:
+            classes = (_attribute(attributes, "class") or "") if attributes else ""
+            around = []
+            for card, reached in inside:
+                reached, full = _step(reached, tag, classes)
+                around.append((card, reached))
+                for field in full:
+                    if field == IMAGE:
+                        card[IMAGE].append(_attribute(attributes, "src"))
+                    else:
+                        card[field].append([])
+                        self.texts.append(card[field][-1])
+            if CARD_CLASS in classes.split():
+                self.cards.append([[] for _ in SELECTORS])
+                around.append((self.cards[-1], _START))
+            inside = around
+        if tag in VOID_TAGS:
+            del self.texts[outer:]
+            return
+        self.tags.append(tag)
+        self.inside.append(inside)
+        self.outer.append(outer)
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in _CLOSES:
+            self.close(*_CLOSES[tag])
+            if tag in ("td", "th", "tr") and self.tags[-1] == "table":
+                self.open("tbody")
+            if tag in ("td", "th") and self.tags[-1] in _TABLE_SECTIONS:
+                self.open("tr")
+        if tag in _BLOCK_CLOSES_P:
+            self.close(("p",), _P_SCOPE)
+        # A browser ignores the self-closing slash on elements that are not void.
+        self.open(tag, attributes)
 
+    def end(self, tag: str) -> None:
+        tags = self.tags
+        if tag == tags[-1]:
+            self.cut(len(tags) - 1)
+        elif tag not in VOID_TAGS:
+            # Inside a table cell, only end tags of table parts reach what was opened before the cell.
+            self.close((tag,), ("table",) if tag in _TABLE_PARTS else ("td", "th", "caption", "table"))
 
-def _joined_text(scope: Element, selector: str) -> str:
-    return "".join(n.text() for n in select(scope, selector))
+    def text(self, data: str) -> None:
+        for text in self.texts:
+            text.append(data)
 
 
 def extract_cards(html: str) -> list[tuple]:
@@ -190,16 +152,25 @@ def extract_cards(html: str) -> list[tuple]:
     document order.  Text fields join the text of every match ('' if none);
     image is the ``src`` of the first matching img, None if there is none.
     """
-    root = parse(html)
-    cards = []
-    for pos, card in enumerate(n for n in root.iter() if CARD_CLASS in n.classes):
-        imgs = select(card, IMAGE_SELECTOR)
-        cards.append((
-            pos,
-            imgs[0].attrs.get("src") if imgs else None,
-            _joined_text(card, NAME_SELECTOR),
-            _joined_text(card, OLD_PRICE_SELECTOR),
-            _joined_text(card, CURRENT_PRICE_SELECTOR),
-            [tr.text() for tr in select(card, SPEC_ROW_SELECTOR)],
-        ))
-    return cards
+    page, at = _OpenElements(), 0
+    while m := _MARKUP.search(html, at):
+        if page.texts and m.start() > at:
+            page.text(unescape(html[at:m.start()]))
+        at = m.end()
+        if not m[2]:
+            continue
+        tag = m[2].lower()
+        if m[1]:
+            page.end(tag)
+            continue
+        page.start(tag, m[3])
+        if tag in _RAW_END:
+            end = _RAW_END[tag].search(html, at)
+            stop = end.start() if end else len(html)
+            page.text(html[at:stop])
+            at = stop
+    if page.texts:
+        page.text(unescape(html[at:]))
+    joined = lambda texts: "".join("".join(t) for t in texts)
+    return [(pos, card[IMAGE][0] if card[IMAGE] else None, joined(card[NAME]), joined(card[OLD_PRICE]), joined(card[CURRENT_PRICE]),
+             ["".join(t) for t in card[SPEC_ROW]]) for pos, card in enumerate(page.cards)]

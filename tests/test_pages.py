@@ -49,10 +49,16 @@ def test_cards_follow_browser_repair():
 
 
 def test_void_and_stray_tags():
-    doc = H.parse('<div class="x"><br></br><img src="a"></img><p>one<p>two</div></span><b>t</b>')
-    div = H.select(doc, ".x")[0]
-    assert [c.tag for c in div.children if isinstance(c, H.Element)] == ["br", "img", "p", "p"]
-    assert doc.text() == "onetwot"
+    title = '<br></br><img src="a"></img><p>one<p>two</span></i> &amp; <!-- <b>no</b> --><script>a < b</script><b title="x>y">t</b>'
+    page = f'<div class="product-item"><div class="product-info"><div class="product-title"><a>{title}</a>out</div></div></div><a>after</a>'
+    assert [c[2] for c in H.extract_cards(page)] == ["onetwo & a < bt"]
+
+
+def test_fields_match_below_their_own_card():
+    # The outer card's title link holds a whole card, whose texts belong to both.
+    inner = '<div class="product-item"><div class="product-info"><h2 class="product-title"><a>in</a></h2></div></div>'
+    page = f'<div class="product-info"><div class="product-item"><h2 class="product-title"><a>no</a></h2><div class="product-info"><h2 class="product-title"><a>out {inner}</a></h2></div></div></div>'
+    assert [c[2] for c in H.extract_cards(page)] == ["out inin", "in"]
 
 
 def test_empty_and_missing_pages():
