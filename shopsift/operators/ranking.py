@@ -35,11 +35,14 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
 
 
 def rank_all(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-             rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+             rank_col: str = "rank", num_partitions: int | None = None,
+             range_columns: int | None = None) -> DataFrame:
     """Every row numbered from 1 within its group by ``order``, distributed.
 
     A range exchange on (group, order) balances partitions even when one
-    group holds most rows.  The tagged rows are materialized once (range
+    group holds most rows.  Where the first ``range_columns`` of ``order``
+    leave few ties, they alone can set the ranges: tied rows share a
+    partition, which the whole order then sorts.  The tagged rows are materialized once (range
     bounds are sampled, so two evaluations could split differently); per
     (partition, group) the first local row id and
     row count are aggregated; that table has at most ``num_partitions + number
@@ -49,7 +52,7 @@ def rank_all(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    tagged = materialize(df.repartitionByRange(n, *keys)
+    tagged = materialize(df.repartitionByRange(n, *keys[:len(group_cols) + (len(order) if range_columns is None else range_columns)])
                          .sortWithinPartitions(*keys)
                          .withColumn("_part", F.spark_partition_id())
                          .withColumn("_row", F.monotonically_increasing_id()))

@@ -27,7 +27,7 @@ from shopsift import rules
 from shopsift.functions import text as T
 from shopsift.functions.timefmt import utc_date
 from shopsift.operators import snapshots as SN
-from shopsift.operators.ranking import rank_all, top_k
+from shopsift.operators.ranking import listing_order, rank_all, top_k
 from shopsift.plans.messages import (SNAPSHOT_NOTICE_DECODE_SQL, decode_notices, notice_quarantine,
                                      valid_category)
 from shopsift.plans.rankings import RANK_ORDER_SQL, TIE_BREAK, rank_order, score_rows
@@ -100,7 +100,7 @@ def ranked_rows(cards: DataFrame, snapshots: DataFrame, k: int | None = None,
     scored = scored.select(*dict.fromkeys(cols))
     group = list(PARTITION_COLUMNS)
     if k is None:
-        ranked = rank_all(scored, group, rank_order(), "rank")
+        ranked = rank_all(scored, group, rank_order(), "rank", range_columns=len(listing_order()))
     else:
         ranked = top_k(scored, group, rank_order(), k)
     return ranked.select(*[F.col(c).cast("int") if c == "rank" else F.col(c)

@@ -60,7 +60,7 @@ def category_full_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot row's position within its snapshot and category."""
     scored = scored_snapshots(listing_cards(spark, tables_dir)).select(
         *GROUP, "page_no", "card_pos", "score", *TIE_BREAK)
-    ranked = rank_all(scored, list(GROUP), rank_order(), "position")
+    ranked = rank_all(scored, list(GROUP), rank_order(), "position", range_columns=len(listing_order()))
     return ranked.select(*GROUP, F.col("position").cast("bigint"), "crawl_id", "page_url",
                          "card_pos", "name", "score")
 

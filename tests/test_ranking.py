@@ -37,6 +37,12 @@ def test_rank_all_matches_row_number(spark):
         sorted(map(tuple, want.select(cols).collect()), key=repr)
 
 
+def test_ranges_on_leading_columns_give_the_same_ranks(spark):
+    df = _rows(spark)
+    got, want = (rank_all(df, ["g"], _order(), "rank", num_partitions=16, range_columns=k) for k in (1, None))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_rank_all_is_a_permutation_per_group(spark):
     got = rank_all(_rows(spark), ["g"], _order(), "rank", num_partitions=5)
     stats = got.groupBy("g").agg(F.count("*").alias("n"), F.min("rank").alias("lo"),
