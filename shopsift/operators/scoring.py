@@ -101,3 +101,12 @@ def with_scores(features: DataFrame, profiles: Sequence[rules.Profile] = rules.P
     if keep_weights:
         return scored
     return scored.drop(*rules.WEIGHT_NAMES)
+
+
+def with_category_scores(features: DataFrame, profiles: Sequence[rules.Profile] = rules.PROFILES) -> DataFrame:
+    """One row per feature row, with a score column for each category."""
+    rows = with_component_scores(features)
+    for p in profiles:
+        weights = {n: F.lit(float(w)) for n, w in zip(rules.WEIGHT_NAMES, p.weights, strict=True)}
+        rows = rows.withColumns({**weights, "multiplier": suffix_multiplier(p)}).withColumn(p.category, profile_score())
+    return rows.drop(*rules.WEIGHT_NAMES, "multiplier")

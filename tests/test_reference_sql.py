@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from shopsift.plans import listings, messages, publishing, rankings, snapshots, trends
+from shopsift.plans import listings, messages, publishing, rankings, sessions, snapshots, trends
 
 CASES = {
     "card_specs": (listings.card_specs, listings.CARD_SPECS_SQL),
@@ -57,6 +57,7 @@ CASES = {
     "profile_score_stats": (rankings.profile_score_stats, rankings.PROFILE_SCORE_STATS_SQL),
     "brand_best_per_category": (rankings.brand_best_per_category, rankings.BRAND_BEST_PER_CATEGORY_SQL),
     "price_band_top": (rankings.price_band_top, rankings.PRICE_BAND_TOP_SQL),
+    "session_picks": (sessions.session_picks, sessions.SESSION_PICKS_SQL),
     "publish_rankings": (publishing.publish_rankings, publishing.PUBLISH_RANKINGS_SQL),
     "best_picks_latest": (publishing.best_picks_latest, publishing.BEST_PICKS_LATEST_SQL),
     "best_picks_distinct_titles": (publishing.best_picks_distinct_titles,
