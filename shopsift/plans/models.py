@@ -5,7 +5,8 @@ snapshot row.  Its inputs are the typed features (memory, disk, screen, CPU
 and GPU scores, condition) plus one-hot brand, GPU class and CPU vendor.
 Missing numbers are set to 0 and flagged by indicator columns.  Fitting is a
 distributed L-BFGS over tree aggregates, so it scales with the rows, and
-scoring is a plain projection.
+scoring is a plain projection.  Titles kept apart from the fit show how much of
+the prices the model explains; where that is little, no listing is flagged.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ CATEGORICAL_FEATURES = ("brand", "gpu_class", "cpu_vendor")
 
 # A listing is flagged when its price is below this share of the expected price.
 BELOW_EXPECTED_RATIO = 0.85
+# The part of the variance of unseen log prices that a model explains at least before it may flag listings.
+LEAST_EXPLAINED = 0.3
 
 
 def model_frame(rows: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def expected_prices(model: PipelineModel, frame: DataFrame,
                     ratio: float = BELOW_EXPECTED_RATIO) -> DataFrame:
     """Every row with its expected price, price ratio and below-expected flag."""
     scored = model.transform(frame)
-    expected = F.round(F.exp("log_expected")).cast("bigint")
+    expected = F.round(F.exp("log_expected")).try_cast("bigint")
     return scored.select(
         "snapshot_file", "crawl_id", "page_url", "card_pos", "name", "brand", "current_price",
         expected.alias("expected_price"),
@@ -68,7 +71,27 @@ def expected_prices(model: PipelineModel, frame: DataFrame,
         (F.col("current_price") < F.exp("log_expected") * ratio).alias("below_expected"))
 
 
+def explained_part(model: PipelineModel, frame: DataFrame) -> float:
+    """The part of the variance of the log prices in ``frame`` that ``model`` explains; below 0 if the mean price tells more."""
+    priced = model.transform(frame.where(F.col("label").isNotNull()))
+    error, spread = priced.agg(F.avg((F.col("label") - F.col("log_expected")) ** 2), F.var_pop("label")).first()
+    return 1 - error / spread if spread else 0.0
+
+
+def fair_prices(frame: DataFrame) -> DataFrame:
+    """Rows of ``frame`` (:func:`model_frame`) with their expected prices, learned from four fifths of the titles.
+
+    ``explained`` is what the model explains of the other titles' prices.  Under :data:`LEAST_EXPLAINED` nothing is flagged.
+    """
+    apart = F.pmod(F.xxhash64("name"), F.lit(5)) == 0
+    if frame.where(~apart & F.col("label").isNotNull()).isEmpty():
+        apart = F.lit(False)
+    model = fit_price_model(frame.where(~apart))
+    explained = explained_part(model, frame.where(apart))
+    flag = F.col("below_expected") if explained >= LEAST_EXPLAINED else F.lit(False)
+    return expected_prices(model, frame).withColumns({"below_expected": flag, "explained": F.lit(explained)})
+
+
 def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows with a learned expected price and whether they are priced below it."""
-    frame = model_frame(SN.snapshot_rows(listing_cards(spark, tables_dir)))
-    return expected_prices(fit_price_model(frame), frame)
+    return fair_prices(model_frame(SN.snapshot_rows(listing_cards(spark, tables_dir))))

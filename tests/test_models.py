@@ -41,6 +41,20 @@ def test_price_model_is_accurate_on_held_out_rows(spark):
     assert err < 0.12
 
 
+def test_only_a_model_that_explains_prices_flags_listings(spark):
+    frame = models.model_frame(_built_cards(spark))
+    cheap = F.col("card_pos") == 7
+    cut = frame.withColumns({"current_price": F.when(cheap, (F.col("current_price") / 2).cast("int")).otherwise(F.col("current_price"))})
+    told = models.fair_prices(cut)
+    assert told.first().explained > 0.8
+    assert told.where(cheap & F.col("current_price").isNotNull() & ~F.col("below_expected")).count() == 0
+    assert told.where(~cheap & F.col("below_expected")).count() < 30
+    # Prices that have nothing to do with the listing.
+    noise = models.fair_prices(frame.withColumn("label", F.log(1e6 + F.pmod(F.xxhash64("page_url", "card_pos"), F.lit(30_000_000)))))
+    assert noise.first().explained < 0.3
+    assert noise.where("below_expected").count() == 0
+
+
 def test_every_row_gets_an_expected_price(spark, odd):
     out = models.fair_price_model(spark, odd)
     rows = SN.snapshot_rows(listing_cards(spark, odd)).count()
