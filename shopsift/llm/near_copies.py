@@ -31,8 +31,9 @@ GROUPS = 128
 PAGE = 32
 #: Texts that share a rare shingle and are compared at once; larger groups count as possible links without a look.
 BLOCK = 4096
-#: Texts of one family that are verified in one place.
+#: Texts of one family that are verified in one place; a long text counts once for every ``LONG`` shingles.
 FAMILY = 8192
+LONG = 1024
 PIVOTS = 64
 
 FEATURE_TYPE = "doc long, n_shingles long, digest binary, counts binary, keys array<long>"
@@ -331,10 +332,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     family = stored(components(possible_links(alone, filled.select("doc", "n_shingles", "counts"))), "families")
     members = family.union(family.select("component", "component").distinct()).toDF("doc", "family")
-    sized = members.join(members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY).alias("parts")), "family")
+    load = F.max(F.ceil(F.col("n_shingles") / LONG)).alias("load")
+    members = stored(members.join(filled.select("doc", "n_shingles"), "doc").groupBy("doc", "family").agg(load), "family_members")
+    sized = members.join(members.groupBy("family").agg(F.ceil(F.sum("load") / FAMILY).alias("parts"), F.count("*").alias("texts")), "family")
     part = F.pmod(F.xxhash64("doc"), "parts")
     # A family beyond one place is verified in parts; a few of its texts go to every part and join what is like them.
-    pivot = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts") * (FAMILY // PIVOTS)) == 0
+    pivot = F.pmod(F.xxhash64("doc", F.lit(1)), F.ceil(F.col("texts") / PIVOTS)) == 0
     parts = F.when((F.col("parts") > 1) & pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
     deal = lambda rows, parts: rows.select("doc", F.explode(parts).alias("part"), "family").select("doc", F.xxhash64("family", "part").alias("place"))
     links = stored(verified_links(named, deal(sized, parts)), "similar_pairs")
@@ -344,7 +347,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         # What the pivots did not reach meets every text of its family, one half-filled place of texts with another at a time.
         reached = components(links).withColumnRenamed("node", "doc")
         state = stored(large.join(reached, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "large_families")
-        main = (state.groupBy("family", "component").count().groupBy("family")
+        main = (state.groupBy("family", "component").agg(F.sum("load").alias("count")).groupBy("family")
                 .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("reached"), F.sum("count").alias("all")))
         halves = main.select("family", "main", F.ceil((F.col("all") - F.col("reached")) * 2 / FAMILY).alias("others"), F.ceil(F.col("reached") * 2 / FAMILY).alias("mains"))
         other, last = F.col("component") != F.col("main"), F.col("others") + F.col("mains") - 1

@@ -125,6 +125,30 @@ def test_texts_of_one_template_never_meet_all_at_once(spark, monkeypatch, block)
     assert max(places, default=0) < 110
 
 
+def test_long_texts_fill_a_place_sooner(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "FAMILY", 16)
+    monkeypatch.setattr(near_copies, "PIVOTS", 2)
+    monkeypatch.setattr(near_copies, "LONG", 100)
+    rnd = random.Random(8)
+    base = [f"w{rnd.randrange(5000)}" for _ in range(400)]
+    rows = []
+    for i in range(40):
+        words = list(base)
+        for _ in range(4):
+            words[rnd.randrange(400)] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    most, verified = [], near_copies.verified_links
+
+    def watched(named, dealt):
+        most.append(dealt.groupBy("place").count().agg({"count": "max"}).first()[0] or 0)
+        return verified(named, dealt)
+
+    monkeypatch.setattr(near_copies, "verified_links", watched)
+    assert sorted(map(tuple, near_copies.similar_texts(frame(spark, rows)).collect())) == components_of(rows)
+    # Every text counts for four or five, so a place takes a handful and not sixteen.
+    assert max(most) < 16
+
+
 def test_tree_leaves_out_no_vector_within_the_bound():
     rng = np.random.default_rng(6)
     counts = rng.poisson(2, (500, near_copies.GROUPS)).astype(np.uint16)
