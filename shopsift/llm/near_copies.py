@@ -243,24 +243,39 @@ def possible_links(keys: DataFrame, counts: DataFrame) -> DataFrame:
     keeps texts apart which fill the same long template with words of their own.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_of(batches):
-            key, doc, early = (table[c].to_numpy() for c in ("key", "doc", "early"))
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(sure, pa.bool_()), pa.array(members, pa.list_(pa.int64()))], names=["sure", "docs"])
+
+        # The texts of the key at hand; of a key with more than a block only the first stays, and the others are linked to it as they come.
+        now, held, crowded = None, np.zeros(0, np.int64), False
+        sure, members = [], []
+        for batch in batches:
+            if not len(batch):
+                continue
+            key, doc, early = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             bounds = bounds_of(key)
-            names, members, sure = [], [], []
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                if not early[a:b].any():
+            worth = early[bounds[:-1]] & (np.diff(bounds) > 1)
+            # The groups at the ends may go on in other batches.
+            worth[[0, -1]] = True
+            for a, b in zip(bounds[:-1][worth], bounds[1:][worth], strict=True):
+                if key[a] != now:
+                    if len(held) > 1:
+                        sure.append(False)
+                        members.append(np.sort(held))
+                    now, held, crowded, linked = key[a], doc[:0], False, early[a]
+                if not linked:
                     continue
-                if b - a > BLOCK:
-                    members += [doc[[a, k]] for k in range(a + 1, b)]
-                    names += range(a + 1, b)
-                    sure += [True] * (b - a - 1)
-                elif b - a > 1:
-                    own = doc[a:b]
-                    names.append(hash(own.tobytes()))
-                    members.append(own)
-                    sure.append(False)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sure, pa.bool_()), pa.array(members, pa.list_(pa.int64()))],
-                                             names=["block", "sure", "docs"])
+                held = np.concatenate([held, doc[a:b]])
+                crowded = crowded or len(held) > BLOCK
+                if crowded:
+                    sure += [True] * (len(held) - 1)
+                    members += [held[[0, k]] for k in range(1, len(held))]
+                    held = held[:1]
+            yield found()
+            sure, members = [], []
+        if len(held) > 1:
+            sure, members = [False], [np.sort(held)]
+            yield found()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_of(batches):
@@ -287,8 +302,8 @@ def possible_links(keys: DataFrame, counts: DataFrame) -> DataFrame:
              .join(F.broadcast(heads), ["key", "class"]).where("a <> b").select("a", "b"))
 
     shared = stored(rows.join(F.broadcast(crowded), "key", "left_anti").select("key", "doc", "early")
-                    .repartition("key").sortWithinPartitions("key", "doc")
-                    .mapInArrow(blocks, "block long, sure boolean, docs array<long>"), "shared_shingles")
+                    .repartition("key").sortWithinPartitions("key", F.desc("early"), "doc")
+                    .mapInArrow(blocks, "sure boolean, docs array<long>"), "shared_shingles")
     small = (shared.where("not sure").groupBy(F.xxhash64("docs").alias("block")).agg(F.first("docs").alias("docs"))
              .select("block", F.explode("docs").alias("doc")).join(counts, "doc")
              .select("block", "doc", "n_shingles", "counts").repartition("block").sortWithinPartitions("block", "doc"))

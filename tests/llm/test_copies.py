@@ -149,6 +149,20 @@ def test_long_texts_fill_a_place_sooner(spark, monkeypatch):
     assert max(most) < 16
 
 
+def test_crowded_shingles_link_their_texts_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        # Half of the texts hold shingle 5 first. The others share shingle 6, but none early enough to be similar for it.
+        rows = [(d, 10, [5] if d < 40 else [100 + d, 200 + d, 6], bytes([d] * near_copies.GROUPS)) for d in range(80)]
+        keys = spark.createDataFrame(rows, "doc long, n_shingles long, keys array<long>, counts binary").repartition(3)
+        links = near_copies.possible_links(keys.drop("counts"), keys.drop("keys")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {r.a for r in links} | {r.b for r in links} == set(range(40)) and len(links) == 39
+
+
 def test_tree_leaves_out_no_vector_within_the_bound():
     rng = np.random.default_rng(6)
     counts = rng.poisson(2, (500, near_copies.GROUPS)).astype(np.uint16)
