@@ -41,9 +41,17 @@ def _reason(is_object: Column, has_key: Column, value_ok: Column, key: str) -> C
             .when(~F.coalesce(value_ok, F.lit(False)), F.lit(f"field {key} is not a valid value")))
 
 
-def _redelivery(df: DataFrame, value: str) -> Column:
-    w = Window.partitionBy(value).orderBy("received_ts", "message_id")
-    return F.row_number().over(w) > 1
+def _with_redelivery(df: DataFrame, value: str) -> DataFrame:
+    """Adds is_redelivery: whether an earlier message of ``df`` names the same ``value``.
+
+    The first message of each value is found by aggregation, so a value that most messages name is never sorted in one
+    place.  Of rows that repeat a first message, one counts as first.
+    """
+    message = F.struct("received_ts", "message_id")
+    first = df.groupBy(value).agg(F.min(message).alias("_first"))
+    copies = Window.partitionBy(value, "received_ts", "message_id").orderBy("message_id")
+    later = ~message.eqNullSafe(F.col("_first")) | (F.row_number().over(copies) > 1)
+    return df.join(first, value).withColumn("is_redelivery", later).drop("_first")
 
 
 def _decoded_notices(notices: DataFrame) -> DataFrame:
@@ -65,11 +73,10 @@ def decode_notices(notices: DataFrame, cards: DataFrame) -> DataFrame:
     """
     valid = _decoded_notices(notices).where(F.col("reason").isNull())
     files = cards.select("snapshot_file").distinct().withColumn("has_rows", F.lit(True))
-    flagged = valid.join(files, ["snapshot_file"], "left")
+    flagged = _with_redelivery(valid, "snapshot_file").join(files, "snapshot_file", "left")
     return flagged.select(
         "message_id", "received_ts", "snapshot_file", "snapshot_date",
-        F.coalesce("has_rows", F.lit(False)).alias("has_rows"),
-        _redelivery(flagged, "snapshot_file").alias("is_redelivery"))
+        F.coalesce("has_rows", F.lit(False)).alias("has_rows"), "is_redelivery")
 
 
 def notice_quarantine(notices: DataFrame) -> DataFrame:
@@ -104,8 +111,7 @@ def checked_triggers(triggers: DataFrame) -> DataFrame:
 def decode_triggers(triggers: DataFrame) -> DataFrame:
     """Valid crawl triggers with the crawl instant they ask for and is_redelivery."""
     valid = _decoded_triggers(triggers).where(F.col("reason").isNull())
-    return valid.select("message_id", "received_ts", "crawl_ts",
-                        _redelivery(valid, "crawl_ts").alias("is_redelivery"))
+    return _with_redelivery(valid, "crawl_ts").select("message_id", "received_ts", "crawl_ts", "is_redelivery")
 
 
 def trigger_quarantine(triggers: DataFrame) -> DataFrame:

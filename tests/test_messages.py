@@ -75,6 +75,17 @@ def test_notice_validation(spark, sf0001):
     assert messages.notice_quarantine(df).count() == 6
 
 
+def test_only_the_first_notice_of_a_file_is_no_redelivery(spark):
+    # Made-up notices: most name one file, and two messages stand twice, one of them the first of its file.
+    bodies = ['{"fileName":"01-02-2024.csv"}'] * 30 + ['{"fileName":"02-02-2024.csv"}'] * 2
+    df = _messages(spark, bodies)
+    df = df.unionByName(df.where("message_id in (0, 5)")).repartition(4)
+    cards = spark.createDataFrame([("02-02-2024.csv",)], "snapshot_file string")
+    found = messages.decode_notices(df, cards).collect()
+    assert len(found) == 34
+    assert sorted(r.message_id for r in found if not r.is_redelivery) == [0, 30]
+
+
 def test_snapshot_name_in_zone(spark, odd):
     utc = {r.message_id: r.snapshot_file for r in messages.snapshot_name(spark, odd).collect()}
     hcm = {r.message_id: r.snapshot_file
