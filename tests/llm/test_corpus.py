@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
 import os
 import random
-import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,11 +96,34 @@ def test_an_item_that_a_third_of_the_rows_hold_is_found(spark, quoted):
     assert sorted(r.doc_id for r in found.collect()) == [*range(1000, 1200)]
 
 
-def test_pipeline_writes_tokens_of_clean_documents(spark, sf0001):
-    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-    import corpus_pipeline
-
-    found = corpus_pipeline.run(spark, sf0001)
+@pytest.fixture()
+def pipeline(monkeypatch):
+    monkeypatch.syspath_prepend(os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    return importlib.import_module("corpus_pipeline")
+
+
+def test_stages_give_odd_rows_a_defined_result(spark, sf0001, pipeline):
+    # Made-up documents, with more columns whose names the operators use for columns of their own.
+    text, long = prose(11, 60), prose(12, 20_000)
+    rows = [(1, None, None, None), (2, "", "en", "web"), (3, text, "en", "web"), (3, text, "en", "web"), (4, text, "en", "web"),
+            (None, text, None, "web"), (5, long, "en", None)]
+    docs = spark.createDataFrame([(*r, 0.5, "x", 7) for r in rows], "doc_id long, text string, lang string, source string, score double, row string, doc long").repartition(3)
+    ids = lambda frame: sorted(-1 if r.doc_id is None else r.doc_id for r in frame.select("doc_id").collect())
+    everything = [-1, 1, 2, 3, 3, 4, 5]
+    stages = dict(pipeline.STAGES)
+    want = {"toxicity": everything, "near_copies": [-1, 1, 2, 3, 5], "decontamination": everything, "token_output": everything}
+    for name, stage in stages.items():
+        kept, none = stage(spark, docs, sf0001), stage(spark, docs.limit(0), sf0001)
+        assert none.count() == 0, name
+        assert kept.columns == none.columns == (["doc_id", "start", "n_tokens", "ids_crc32"] if name == "token_output" else docs.columns)
+        if name == "source_mixing":
+            assert set(ids(kept)) == set(everything)
+        else:
+            assert ids(kept) == want[name], name
+
+
+def test_pipeline_writes_tokens_of_clean_documents(spark, sf0001, pipeline):
+    found = pipeline.run(spark, sf0001)
     everything = spark.read.parquet(f"{sf0001}/documents.parquet").count()
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert everything * 0.6 < found.select("doc_id").distinct().count() < everything
