@@ -46,6 +46,8 @@ class PieceEncoder(TextEncoder):
                        for i, name in enumerate(names)]
         self.unlike = size
         self.token_bytes = np.array([*map(len, self.pieces), 0], np.int64)
+        # By itself no text at all has no pieces, so the space at the end of a text is learned behind a letter.
+        self.last_space = self.model.encode("a ")[len(self.model.encode("a")):]
         self.forget()
 
     def _pieces(self, data, offsets):
@@ -58,6 +60,7 @@ class PieceEncoder(TextEncoder):
     def _learn(self, data, keys, starts, ends, plain, settled):
         words = [data[a + 1:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         found = self.model.encode([w.decode() for w in words], num_threads=1)
+        found = [ids if w else self.last_space for ids, w in zip(found, words, strict=True)]
         if b"".join([self.pieces[i] for ids in found for i in ids]) != b" ".join([b"", *words]):
             found = [ids if b"".join([self.pieces[i] for i in ids]) == b" " + w else [self.unlike] for ids, w in zip(found, words, strict=True)]
         self._keep(keys, np.array([len(ids) for ids in found], np.int64), np.array([i for ids in found for i in ids], np.uint32))

@@ -75,6 +75,15 @@ def test_alignment_equals_encoding_one_by_one(spark, files):
     assert sum(1 for g in groups.values() for a, b in g if len(a) > 1 and len(b) > 1) > 100
 
 
+def test_single_space_at_the_end_of_a_text(spark, files):
+    texts = ["a ", "foo bar ", "two\n ", "é ", "7 8 "]
+    a, b = Tokenizer.from_str(files[0]), sentencepiece.SentencePieceProcessor(model_proto=files[1])
+    want = {i: ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in one_by_one(t, a, b)) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert all(want.values())
+    assert {r.doc_id: r.groups for r in align_texts(docs, *files).collect()} == want
+
+
 def test_no_rows_and_repeated_rows(spark, files):
     docs = spark.createDataFrame([(3, "same", "x", 1), (3, "same", "x", 1), (None, None, None, None)], SCHEMA)
     assert alignment_report(docs.limit(0), *files).count() == 0
