@@ -29,6 +29,8 @@ from shopsift.plans.snapshots import SNAPSHOT_LISTINGS_SQL
 from shopsift.sources.tables import listing_cards, shop_pages, table_path
 from shopsift.sources.workspace import hadoop_path, materialize, path_exists, run_folder
 
+#: Size of the files that one batch of a stream takes; a larger file makes a batch of its own.
+BATCH_BYTES = 1 << 30
 SLICE_TYPE = "after bigint, upto bigint, batch_id bigint"
 CURRENT_TYPE = ("snapshot_file string, crawl_id bigint, crawl_ts timestamp, page_url string, card_pos int, name string, "
                 "current_price_text string")
@@ -56,17 +58,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def file_stream(spark: SparkSession, tables_dir: str, name: str,
-                files_per_batch: int | None = None) -> DataFrame:
+                batch_bytes: int | None = None) -> DataFrame:
     """Table ``name`` of ``tables_dir`` read as a stream, schema taken from the table.
 
     A table stored as a folder is streamed as such; a single-file table is
     streamed from its folder with a file-name filter, so files landing there
-    later under the same name pattern are picked up too.
+    later under the same name pattern are picked up too.  ``batch_bytes``
+    bounds the files of one batch by their size; what a batch costs besides its
+    rows is then paid once for many small files.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables_dir)
@@ -173,7 +177,7 @@ def stream_current_listings(spark: SparkSession, tables_dir: str, root: str | No
     """Keep the current table up to date from card rows read as a stream."""
     root = root or run_folder(spark, "current-listings-stream")
     target = f"{root}/current"
-    stream = file_stream(spark, tables_dir, "listing_cards", files_per_batch=1)
+    stream = file_stream(spark, tables_dir, "listing_cards", batch_bytes=BATCH_BYTES)
     run_available(stream, lambda df, i: merge_cards(spark, df, target, i), f"{root}/checkpoint")
     return read_current(spark, target)
 
@@ -194,7 +198,7 @@ def stream_publish_rankings(spark: SparkSession, tables_dir: str, root: str | No
     """Publish rankings for snapshot notices read as a stream; returns the published table."""
     root = root or run_folder(spark, "publication-stream")
     cards = listing_cards(spark, tables_dir)
-    stream = file_stream(spark, tables_dir, "snapshot_notices", files_per_batch=1)
+    stream = file_stream(spark, tables_dir, "snapshot_notices", batch_bytes=BATCH_BYTES)
     run_available(stream, lambda df, i: publish_batch(spark, df, cards, root, i), f"{root}/checkpoint")
     return P.read_published(spark, root).select(
         "snapshot_date", "category", "rank", "crawl_id", "page_url", "card_pos", "name", "score")
@@ -218,7 +222,7 @@ def stream_request_answers(spark: SparkSession, tables_dir: str, root: str | Non
     """Publish from the notice stream, then answer the request stream from the publication."""
     root = root or run_folder(spark, "request-answers")
     stream_publish_rankings(spark, tables_dir, root)
-    requests = file_stream(spark, tables_dir, "category_requests", files_per_batch=1)
+    requests = file_stream(spark, tables_dir, "category_requests", batch_bytes=BATCH_BYTES)
     run_available(requests, lambda df, i: answer_batch(spark, df, root, i), f"{root}/checkpoint-requests")
     if not path_exists(spark, f"{root}/answers"):
         return spark.createDataFrame([], ANSWER_TYPE)
@@ -276,7 +280,7 @@ def stream_crawl_snapshots(spark: SparkSession, tables_dir: str, root: str | Non
     """Build daily snapshots from crawl triggers read as a stream; returns the snapshot table."""
     root = root or run_folder(spark, "crawl-stream")
     pages = shop_pages(spark, tables_dir)
-    stream = file_stream(spark, tables_dir, "crawl_triggers", files_per_batch=1)
+    stream = file_stream(spark, tables_dir, "crawl_triggers", batch_bytes=BATCH_BYTES)
     run_available(stream, lambda df, i: crawl_batch(spark, df, pages, root, i), f"{root}/checkpoint")
     if not path_exists(spark, f"{root}/snapshots"):
         return spark.createDataFrame([], SNAPSHOT_TYPE)

@@ -24,6 +24,13 @@ def batches(root, checkpoint="checkpoint"):
     return sum(name.isdigit() for name in os.listdir(f"{root}/{checkpoint}/commits"))
 
 
+def test_small_files_of_triggers_share_a_batch(spark, sf0001, scratch_dir):
+    for name, files in (("crawl_triggers", 5), ("shop_pages", 1)):
+        in_files(spark, sf0001, name, files, f"{scratch_dir}/in")
+    J.stream_crawl_snapshots(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert batches(f"{scratch_dir}/out") == 1
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
