@@ -31,6 +31,14 @@ def test_small_files_of_triggers_share_a_batch(spark, sf0001, scratch_dir):
     assert batches(f"{scratch_dir}/out") == 1
 
 
+def test_small_files_of_notices_and_requests_share_a_batch(spark, sf0001, scratch_dir):
+    for name, files in (("snapshot_notices", 5), ("category_requests", 5), ("listing_cards", 1)):
+        in_files(spark, sf0001, name, files, f"{scratch_dir}/in")
+    found = J.stream_request_answers(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert found.count() > 0
+    assert [batches(f"{scratch_dir}/out", c) for c in ("checkpoint", "checkpoint-requests")] == [1, 1]
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
