@@ -39,6 +39,12 @@ def test_small_files_of_notices_and_requests_share_a_batch(spark, sf0001, scratc
     assert [batches(f"{scratch_dir}/out", c) for c in ("checkpoint", "checkpoint-requests")] == [1, 1]
 
 
+def test_small_files_of_cards_share_a_batch(spark, sf0001, scratch_dir):
+    in_files(spark, sf0001, "listing_cards", 5, f"{scratch_dir}/in")
+    J.stream_current_listings(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert batches(f"{scratch_dir}/out") == 1
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
