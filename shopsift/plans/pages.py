@@ -21,7 +21,7 @@ from shopsift.functions import html as H
 from shopsift.functions import specs as S
 from shopsift.functions.urls import listing_page
 from shopsift.plans.messages import decode_triggers
-from shopsift.sources.tables import FEW_SPLITS, crawl_triggers, shop_pages
+from shopsift.sources.tables import crawl_triggers, shop_pages
 
 CARD_TYPE = StructType([
     StructField("card_pos", IntegerType()),
@@ -36,6 +36,9 @@ PAGE_COLUMNS = ("page_id", "crawl_id", "crawl_ts", "fetched_ts", "url")
 
 FIRST_PAGE, LAST_PAGE = 1, 12
 
+#: Pages whose cards a task holds as Python objects at the same time.
+PAGES_AT_ONCE = 64
+
 
 def _cards_arrow_type() -> pa.DataType:
     return pa.list_(pa.struct([
@@ -50,11 +53,13 @@ def _parse_batches(keep: Sequence[str]):
     fields = ("card_pos", "image", "name", "old_price_text", "current_price_text", "spec_rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cards = [[dict(zip(fields, c)) for c in H.extract_cards(page or "")]
-                     for page in batch.column("html").to_pylist()]
-            cols = [batch.column(c) for c in keep] + [pa.array(cards, type=arrow_type)]
-            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "cards"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+                batch = whole.slice(start, PAGES_AT_ONCE)
+                cards = [[dict(zip(fields, c)) for c in H.extract_cards(page or "")]
+                         for page in batch.column("html").to_pylist()]
+                cols = [batch.column(c) for c in keep] + [pa.array(cards, type=arrow_type)]
+                yield pa.RecordBatch.from_arrays(cols, names=[*keep, "cards"])
 
     return run
 
@@ -63,17 +68,11 @@ def page_cards(pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS) -> DataFram
     """Pages with their ``keep`` columns and ``cards``, an array of card structs.
 
     A page without cards has an empty array.  The parse runs in the page's
-    own input partition, so pages move between tasks only when the input has
-    fewer partitions than there are cores.
+    own input partition; ``sources.tables`` has spread a table of few splits.
     """
     keep = list(keep)
     schema = StructType([*[pages.schema[c] for c in keep], StructField("cards", ArrayType(CARD_TYPE))])
-    src = pages.select(*keep, "html")
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
-        # Parsing is CPU-bound: a table of a few splits is spread first.
-        src = src.repartition(cores)
-    return src.mapInArrow(_parse_batches(keep), schema)
+    return pages.select(*keep, "html").mapInArrow(_parse_batches(keep), schema)
 
 
 def card_rows(pages: DataFrame, keep: Sequence[str] = PAGE_COLUMNS) -> DataFrame:

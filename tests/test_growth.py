@@ -45,6 +45,15 @@ def test_small_files_of_cards_share_a_batch(spark, sf0001, scratch_dir):
     assert batches(f"{scratch_dir}/out") == 1
 
 
+def test_pages_are_parsed_a_few_at_a_time():
+    n = 2 * pages.PAGES_AT_ONCE + 1
+    html = '<div class="product-item"></div>'
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [html] * n})
+    found = list(pages._parse_batches(["page_id"])(iter([batch])))
+    assert max(b.num_rows for b in found) == pages.PAGES_AT_ONCE
+    assert [i for b in found for i in b.column("page_id").to_pylist()] == list(range(n))
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
