@@ -36,7 +36,8 @@ def snapshot_rows(cards: DataFrame) -> DataFrame:
     Rows of earlier crawls of the same snapshot file are left out; late rows
     count like any other.
     """
-    kept = cards.join(latest_crawls(cards), ["snapshot_file", "crawl_ts", "crawl_id"], "left_semi")
+    # One row per day goes to the card rows, which stay where they are.
+    kept = cards.join(F.broadcast(latest_crawls(cards)), ["snapshot_file", "crawl_ts", "crawl_id"], "left_semi")
     return kept.withColumn("page_no", page_number("page_url"))
 
 

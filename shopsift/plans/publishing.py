@@ -94,7 +94,7 @@ def ranked_rows(cards: DataFrame, snapshots: DataFrame, k: int | None = None,
     ``snapshots`` holds snapshot_file values (one row per day); card rows of other files are dropped before anything is
     scored.
     """
-    chosen = cards.join(snapshots.select("snapshot_file").distinct(), ["snapshot_file"], "left_semi")
+    chosen = cards.join(F.broadcast(snapshots.select("snapshot_file").distinct()), ["snapshot_file"], "left_semi")
     scored = SN.with_snapshot_date(score_rows(SN.snapshot_rows(chosen)))
     cols = [c for c in PUBLISHED_COLUMNS if c != "rank"] + ["page_no", *TIE_BREAK, *extra]
     scored = scored.select(*dict.fromkeys(cols))

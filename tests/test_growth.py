@@ -54,6 +54,16 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert [i for b in found for i in b.column("page_id").to_pylist()] == list(range(n))
 
 
+def test_choosing_snapshot_rows_moves_no_card(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = SN.snapshot_rows(listing_cards(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
