@@ -16,7 +16,10 @@ from shopsift.functions import specs as S
 from shopsift.functions.timefmt import MICROS_PER_HOUR, utc_hour
 from shopsift.operators import snapshots as SN
 from shopsift.plans.reference_sql import SNAPSHOT_CTE, spec_value_sql
-from shopsift.sources.tables import listing_cards
+from shopsift.sources.tables import listing_cards, table_splits
+
+#: Card rows take some twenty times their compressed size in memory.
+PARTS_PER_SPLIT = 8
 
 CARD_COLUMNS = (
     "crawl_id", "crawl_ts", "landed_ts", "snapshot_file", "page_url", "card_pos", "image",
@@ -79,8 +82,13 @@ def title_frequency(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
 
 
 def card_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct card row, with how many copies were delivered."""
-    cards = listing_cards(spark, tables_dir)
+    """One row per distinct card row, with how many copies were delivered.
+
+    Hardly any rows are copies, so the rows are dealt out before they are counted.  The parts grow in number with the
+    table, not in size.
+    """
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * table_splits(spark, tables_dir, "listing_cards"))
+    cards = listing_cards(spark, tables_dir).repartition(parts, *CARD_COLUMNS)
     return cards.groupBy(*CARD_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 

@@ -88,3 +88,16 @@ def test_points_meet_only_those_kept_before_them():
         beaten = D.times_beaten(points, points, copies)
         found, times = D.rarest_beaten(points, copies, k)
         assert dict(zip(found.tolist(), times.tolist(), strict=True)) == {i: n for i, n in enumerate(beaten.tolist()) if n < k}
+
+
+def test_copies_are_counted_in_more_parts_when_the_table_has_more(spark, sf0001, scratch_dir):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        in_files(spark, sf0001, "listing_cards", 20, scratch_dir)
+        found = snapshots.card_dedup(spark, scratch_dir)
+        assert found.rdd.getNumPartitions() >= 20 * snapshots.PARTS_PER_SPLIT
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(map(repr, spark_rows(found))) == sorted(map(repr, spark_rows(snapshots.card_dedup(spark, sf0001))))
