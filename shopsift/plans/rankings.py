@@ -109,9 +109,9 @@ def profile_score_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_best_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's best-scoring row in every snapshot and category."""
-    scored = scored_snapshots(listing_cards(spark, tables_dir)).where(
-        F.col("brand").isNotNull() & F.col("score").isNotNull())
-    best = top_k(scored, [*GROUP, "brand"], rank_order(), 1)
+    scored = scored_snapshots(listing_cards(spark, tables_dir)).where(F.col("brand").isNotNull())
+    # Rows without a score rank last, see price_band_top.
+    best = top_k(scored, [*GROUP, "brand"], rank_order(), 1).where(F.col("score").isNotNull())
     return best.select(*GROUP, "brand", "crawl_id", "page_url", "card_pos", "name",
                        "current_price", "score")
 
@@ -119,11 +119,11 @@ def brand_best_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_band_top(spark: SparkSession, tables_dir: str, k: int = 3,
                    width: int = PRICE_BAND_WIDTH) -> DataFrame:
     """The ``k`` best rows of every price band of ``width`` in each snapshot and category."""
-    scored = scored_snapshots(listing_cards(spark, tables_dir)).where(
-        F.col("current_price").isNotNull() & F.col("score").isNotNull())
-    banded = scored.withColumn(
+    banded = scored_snapshots(listing_cards(spark, tables_dir)).withColumn(
         "band", (F.floor(F.col("current_price") / F.lit(width)) * F.lit(width)).cast("bigint"))
-    best = top_k(banded, [*GROUP, "band"], rank_order(), k)
+    # Without a price there is no score, and rows without one rank last.  Dropped before, they would have every card of
+    # the table scored, not just those of the snapshots.
+    best = top_k(banded, [*GROUP, "band"], rank_order(), k).where(F.col("score").isNotNull())
     return best.select(*GROUP, "band", F.col("rank").cast("int"), "crawl_id", "page_url",
                        "card_pos", "name", "current_price", "score")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from compare import spark_rows
 from shopsift.operators import dominance as D
 from shopsift.operators import snapshots as SN
-from shopsift.plans import identity, pages, snapshots
+from shopsift.plans import identity, pages, rankings, snapshots
 from shopsift.sources.tables import listing_cards
 from shopsift.sources.workspace import materialize
 from shopsift.streaming import jobs as J
@@ -64,6 +64,13 @@ def test_choosing_snapshot_rows_moves_no_card(spark, sf0001):
     assert "SortMergeJoin" not in plan
 
 
+def test_only_snapshot_rows_are_scored(spark, sf0001):
+    for query in (rankings.price_band_top, rankings.brand_best_per_category):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert [line for line in plan if "regexp" in line]
+        assert not [line for line in plan if "Filter" in line and "regexp" in line]
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
