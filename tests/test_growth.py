@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from compare import spark_rows
+from shopsift.functions import specs as S
 from shopsift.operators import dominance as D
 from shopsift.operators import snapshots as SN
 from shopsift.plans import identity, pages, rankings, snapshots
@@ -71,6 +72,13 @@ def test_only_snapshot_rows_are_scored(spark, sf0001):
         assert not [line for line in plan if "Filter" in line and "regexp" in line]
 
 
+def test_spec_texts_are_split_once_for_a_card(spark):
+    rows = spark.createDataFrame([(["\nRAM\n8GB\n", "\nCPU\nM2\n", "\nRAM\n16GB\n"],), (["RAM"],), (None,)], "spec_rows array<string>")
+    found = rows.select(S.spec_map("spec_rows").alias("specs"))
+    assert found._jdf.queryExecution().analyzed().toString().count("split(") == 1
+    assert [r.specs for r in found.collect()] == [{"CPU": "M2", "RAM": "16GB"}, {}, {}]
+
+
 def test_stored_steps_are_compressed(spark, scratch_dir):
     rows = spark.range(200_000).selectExpr("id", "repeat('the same words ', 20) as text")
     found = materialize(rows)
