@@ -35,7 +35,7 @@ from shopsift.streaming.jobs import batch_report, file_stream, run_available, st
 
 #: How long after its start a crawl's pages may be fetched.
 PAGE_TIME = 10 * 60 * 1_000_000
-HOUR = 3_600_000_000
+DAY = 24 * 3_600_000_000
 
 #: ``ready`` is when a crawl is ready or a request was made, ``crawl`` the crawl's instant, both in microseconds.
 EVENT_TYPE = "kind string, ready long, crawl long, id long, category string"
@@ -82,8 +82,11 @@ def wait_until_due(_: tuple, rows: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def due_events(found: DataFrame) -> DataFrame:
-    """The rows of ``found`` as they become due.  The hours in which they do share their state."""
-    return found.withColumn("hour", F.floor(F.col("ready") / HOUR)).groupBy("kind", "hour").applyInPandasWithState(
+    """The rows of ``found`` as they become due.
+
+    Those of a day share their state, which holds only what still waits; handing a group over costs far more than a row does.
+    """
+    return found.withColumn("day", F.floor(F.col("ready") / DAY)).groupBy("kind", "day").applyInPandasWithState(
         wait_until_due, EVENT_TYPE, "waiting string", "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from compare import spark_rows
+from shopsift.functions import html as H
 from shopsift.functions import specs as S
 from shopsift.operators import dominance as D
 from shopsift.operators import snapshots as SN
@@ -55,6 +56,15 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert [i for b in found for i in b.column("page_id").to_pylist()] == list(range(n))
 
 
+def test_markup_that_repeats_from_card_to_card_is_worked_out_once():
+    made_up = ('<div class="product-item"><div class="product-info"><p class="product-title"><a>A</a>'
+               '<div class="product-promotion"><table><tr><td>RAM<td>8GB</table></div></div></div>')
+    H.extract_cards(made_up * 2)
+    before = H._follow.cache_info().misses
+    assert [(c[2], c[5]) for c in H.extract_cards(made_up * 50)] == [("A", ["RAM8GB"])] * 50
+    assert H._follow.cache_info().misses == before
+
+
 def test_choosing_snapshot_rows_moves_no_card(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
